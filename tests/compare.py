@@ -11,8 +11,10 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
+        if math.isinf(v):
+            return v
         r = round(v, digits) + 0.0
-        return r
+        return float(f"{r:.10g}") + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(e, digits) for e in v)
     if isinstance(v, dt.datetime):
