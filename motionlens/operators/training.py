@@ -31,8 +31,8 @@ FOREST_PARAMS = dict(numTrees=10, featureSubsetStrategy="auto", impurity="gini",
 # Single-tree settings, the forest's impurity, depth, bins and seed.
 TREE_PARAMS = dict(impurity="gini", maxDepth=20, maxBins=32, seed=12345)
 
-# Users whose id hashes into the first of this many buckets form the test side.
-SPLIT_BUCKETS = 4
+# Users whose id's MD5 digest starts with one of these hex digits form the test side (a quarter of ids).
+TEST_DIGITS = ("0", "1", "2", "3")
 
 # Partitions the training rows are laid out in before a fit, so the seed repeats the model.
 FIT_PARTITIONS = 16
@@ -41,11 +41,13 @@ TRAIN, TEST = "train", "test"
 INTERVAL_KEYS = ["user_id", "activity", "stop", "interval_index"]
 
 
-def user_split(user: str | Column = "user_id", buckets: int = SPLIT_BUCKETS) -> Column:
-    """'test' for users hashing into bucket 0 of ``buckets``, else 'train':
-    a rule on the user id alone, so all rows of a user fall on one side."""
+def user_split(user: str | Column = "user_id", test_digits: Sequence[str] = TEST_DIGITS) -> Column:
+    """'test' for users whose id's MD5 hex digest starts with one of
+    ``test_digits``, else 'train': a rule on the user id alone, so all rows
+    of a user fall on one side, and the same in every engine."""
     user = F.col(user) if isinstance(user, str) else user
-    return F.when(F.pmod(F.xxhash64(user), F.lit(buckets)) == 0, F.lit(TEST)).otherwise(F.lit(TRAIN))
+    first = F.substring(F.md5(user), 1, 1)
+    return F.when(first.isin(*test_digits), F.lit(TEST)).otherwise(F.lit(TRAIN))
 
 
 def label_column(label: str | Column = "label") -> Column:
@@ -55,7 +57,7 @@ def label_column(label: str | Column = "label") -> Column:
     return label.cast("double").alias("label", metadata=meta)
 
 
-def labelled_intervals(labelled: DataFrame, length: int = iv.INTERVAL_MS, buckets: int = SPLIT_BUCKETS) -> DataFrame:
+def labelled_intervals(labelled: DataFrame, length: int = iv.INTERVAL_MS, test_digits: Sequence[str] = TEST_DIGITS) -> DataFrame:
     """One row per user, activity, span stop and interval with samples:
     the class ``label``, the 15 features and the ``split`` mark."""
     rows = iv.span_interval_rows(labelled, length=length)
@@ -64,7 +66,7 @@ def labelled_intervals(labelled: DataFrame, length: int = iv.INTERVAL_MS, bucket
         *INTERVAL_KEYS,
         activity_index("activity").cast("double").alias("label"),
         *FEATURE_NAMES,
-        user_split("user_id", buckets).alias("split"),
+        user_split("user_id", test_digits).alias("split"),
     )
     return out
 
