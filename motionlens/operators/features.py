@@ -58,9 +58,9 @@ def peak_flag(y: str | Column = "y", max_y: str | Column = "max_y", ratio: float
 _STAT = "_w_"
 
 
-def _feature_aggregates(ts: str, ratio: float) -> list[Column]:
-    peak_ts = F.when(peak_flag("y", f"{_STAT}max_y", ratio), F.col(ts))
-    k = F.count_distinct(peak_ts)
+def _feature_aggregates(ts: str) -> list[Column]:
+    peak_ts = F.col(f"{_STAT}peak_ts")
+    k = F.count(F.when(F.col(f"{_STAT}new_peak_time"), 1))
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.avg(a).alias(f"mean_{a}") for a in AXES]
     aggs += [F.coalesce(F.var_samp(a), F.lit(0.0)).alias(f"var_{a}") for a in AXES]
@@ -74,6 +74,18 @@ def _feature_aggregates(ts: str, ratio: float) -> list[Column]:
     return aggs
 
 
+def _mark_peak_times(stats: DataFrame, keys: list[str], ts: str, ratio: float) -> DataFrame:
+    """Adds each sample's peak time (NULL when it is no peak) and whether it
+    is the first peak row at that time, so distinct peak times are counted
+    by a plain count instead of a distinct aggregate."""
+    earlier = Window.partitionBy(*keys).orderBy(ts).rowsBetween(Window.unboundedPreceding, -1)
+    peak_ts = F.when(peak_flag("y", f"{_STAT}max_y", ratio), F.col(ts))
+    marked = stats.withColumn(f"{_STAT}peak_ts", peak_ts)
+    prev = F.max(f"{_STAT}peak_ts").over(earlier)
+    new_time = F.col(f"{_STAT}peak_ts").isNotNull() & F.coalesce(prev < F.col(f"{_STAT}peak_ts"), F.lit(True))
+    return marked.withColumn(f"{_STAT}new_peak_time", new_time)
+
+
 def window_features(
     samples: DataFrame,
     keys: Sequence[str],
@@ -85,13 +97,20 @@ def window_features(
     and the 15 features in order.
 
     ``samples`` must hold only valid samples (finite axes).  The window
-    statistics come from a whole-partition window over ``keys``, so each
-    window is buffered in one task; use it for windows bounded in time or
-    count.  ``extra`` aggregates see the sample columns and ``ts``.
+    statistics come from whole-partition windows over ``keys`` ordered by
+    time, so each window is buffered in one task; use it for windows bounded
+    in time or count.  One exchange serves the windows and the aggregate.
+    ``extra`` aggregates see the sample columns and ``ts``.
     """
     keys = list(keys)
-    stats = attach_window_stats(samples.select(*keys, ts, *AXES), keys, prefix=_STAT)
-    out = stats.groupBy(*keys).agg(*extra, *_feature_aggregates(ts, ratio))
+    whole = Window.partitionBy(*keys).orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    stats = samples.select(
+        *keys, ts, *AXES,
+        *[F.avg(a).over(whole).alias(f"{_STAT}mean_{a}") for a in AXES],
+        F.max("y").over(whole).alias(f"{_STAT}max_y"),
+    )
+    marked = _mark_peak_times(stats, keys, ts, ratio)
+    out = marked.groupBy(*keys).agg(*extra, *_feature_aggregates(ts))
     named = [c for c in out.columns if c not in keys and c != "n" and c not in FEATURE_NAMES]
     return out.select(*keys, *named, "n", *FEATURE_NAMES)
 
@@ -105,8 +124,8 @@ def window_features_by_join(samples: DataFrame, keys: Sequence[str], ts: str = "
     stats = base.groupBy(*keys).agg(
         *[F.avg(a).alias(f"{_STAT}mean_{a}") for a in AXES], F.max("y").alias(f"{_STAT}max_y")
     )
-    joined = base.join(stats, keys)
-    return joined.groupBy(*keys).agg(*_feature_aggregates(ts, ratio)).select(*keys, "n", *FEATURE_NAMES)
+    marked = _mark_peak_times(base.join(stats, keys), keys, ts, ratio)
+    return marked.groupBy(*keys).agg(*_feature_aggregates(ts)).select(*keys, "n", *FEATURE_NAMES)
 
 
 def empty_window_features(keys_df: DataFrame, features: DataFrame, keys: Sequence[str]) -> DataFrame:
