@@ -4,16 +4,13 @@ DuckDB connection with the tables registered as views."""
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from motionlens.schema import TABLE_SCHEMAS  # noqa: E402
-from motionlens.session import local_session  # noqa: E402
+from motionlens.schema import TABLE_SCHEMAS
+from motionlens.session import local_session
 
 
 @pytest.fixture(scope="session")
