@@ -31,12 +31,17 @@ FOREST_PARAMS = dict(numTrees=10, featureSubsetStrategy="auto", impurity="gini",
 # Single-tree settings, the forest's impurity, depth, bins and seed.
 TREE_PARAMS = dict(impurity="gini", maxDepth=20, maxBins=32, seed=12345)
 
+# How deep trees are grown on large inputs, not what they hold: each row's
+# node id is cached between levels instead of shipping the partial trees to
+# every task, and the cache is checkpointed to the shared folder every 10
+# levels to cut lineage.  Below LARGE_FIT_ROWS rows the caching costs more
+# than it saves.
+LARGE_FIT_GROWTH = dict(cacheNodeIds=True, checkpointInterval=10)
+LARGE_FIT_ROWS = 1_000_000
+
 # Users whose id's MD5 digest starts with one of these hex digits form the test side (a quarter of ids).
 TEST_DIGITS = ("0", "1", "2", "3")
 
-# Partitions the training rows are laid out in before a fit, so the seed repeats the model.
-FIT_PARTITIONS = 16
-
 TRAIN, TEST = "train", "test"
 INTERVAL_KEYS = ["user_id", "activity", "stop", "interval_index"]
 
@@ -76,23 +81,36 @@ def assemble(df: DataFrame, out: str = "features") -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURE_NAMES), outputCol=out).transform(df)
 
 
-def fit_layout(df: DataFrame, partitions: int = FIT_PARTITIONS, keys: Sequence[str] = INTERVAL_KEYS) -> DataFrame:
+def growth_params(n_rows: int) -> dict:
+    """Tree-growth settings for a fit over ``n_rows`` rows."""
+    return dict(LARGE_FIT_GROWTH) if n_rows >= LARGE_FIT_ROWS else {}
+
+
+def fit_partitions(df: DataFrame) -> int:
+    """Partitions a fit lays its rows out in: the session's shuffle
+    partitions, so the layout grows with the cluster's setting and stays the
+    same from run to run."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fit_layout(df: DataFrame, partitions: int | None = None, keys: Sequence[str] = INTERVAL_KEYS) -> DataFrame:
     """Lays rows out by key into a stated number of sorted partitions: the
-    same rows then always reach the learner in the same order."""
-    return df.repartition(partitions, *keys).sortWithinPartitions(*keys)
+    same rows then always reach the learner in the same order, whatever the
+    input's partitioning, so the seed repeats the model."""
+    return df.repartition(partitions or fit_partitions(df), *keys).sortWithinPartitions(*keys)
 
 
-def _training_frame(train: DataFrame, partitions: int) -> DataFrame:
+def _training_frame(train: DataFrame, partitions: int | None) -> DataFrame:
     laid = fit_layout(train, partitions)
     return assemble(laid.select(*INTERVAL_KEYS, label_column("label"), *FEATURE_NAMES))
 
 
-def fit_forest(train: DataFrame, partitions: int = FIT_PARTITIONS, **params) -> RandomForestClassificationModel:
+def fit_forest(train: DataFrame, partitions: int | None = None, **params) -> RandomForestClassificationModel:
     """Fits the activity forest on labelled interval rows."""
     return RandomForestClassifier(**(FOREST_PARAMS | params)).fit(_training_frame(train, partitions))
 
 
-def fit_tree(train: DataFrame, partitions: int = FIT_PARTITIONS, **params) -> DecisionTreeClassificationModel:
+def fit_tree(train: DataFrame, partitions: int | None = None, **params) -> DecisionTreeClassificationModel:
     """Fits a single activity decision tree on labelled interval rows."""
     return DecisionTreeClassifier(**(TREE_PARAMS | params)).fit(_training_frame(train, partitions))
 

@@ -4,6 +4,8 @@ backfill a full activity timeline."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from motionlens.operators import training as tr
 from motionlens.operators.intervals import INTERVAL_MS, interval_windows
 from motionlens.operators.selection import LATEST_N, latest_samples
 from motionlens.schema import PREDICTION_SCHEMA
-from motionlens.session import run_folder
+from motionlens.session import checkpoint_root, run_folder
 from motionlens.sources.samples import FAIL, checked_samples
 from motionlens.sources.tables import read_table, write_table
 
@@ -22,12 +24,23 @@ def _training_rows(spark: SparkSession, root: str) -> DataFrame:
     return tr.labelled_intervals(read_table(spark, root, "labelled_acceleration"))
 
 
+def _stored_training_rows(spark: SparkSession, root: str) -> tuple[DataFrame, dict]:
+    """The labelled intervals written once to the shared checkpoint folder,
+    and the tree-growth settings their size calls for.  The fit's passes and
+    the scoring read the rows back instead of recomputing features, nothing
+    stays pinned in executor memory after the job, and a lost executor costs
+    a re-read, not a replay of the feature plan."""
+    checkpoint_root(spark)
+    rows = _training_rows(spark, root).checkpoint()
+    return rows, tr.growth_params(rows.count())
+
+
 def train_forest_to(spark: SparkSession, root: str, model_path: str, overwrite: bool = False) -> DataFrame:
     """Fits the forest on the training side of the labelled intervals, stores
     it at ``model_path`` and returns the intervals scored by the stored
     model (loaded back from that path)."""
-    rows = _training_rows(spark, root).persist()
-    model = tr.fit_forest(rows.where(F.col("split") == tr.TRAIN))
+    rows, growth = _stored_training_rows(spark, root)
+    model = tr.fit_forest(rows.where(F.col("split") == tr.TRAIN), **growth)
     tr.save_model(model, model_path, overwrite)
     return tr.classify(tr.load_forest(model_path), rows)
 
@@ -41,8 +54,8 @@ def train_activity_forest(spark: SparkSession, root: str) -> DataFrame:
 def train_activity_tree(spark: SparkSession, root: str) -> DataFrame:
     """Fits, stores and evaluates a single activity decision tree."""
     path = f"{run_folder(spark, 'train_activity_tree')}/tree"
-    rows = _training_rows(spark, root).persist()
-    tr.save_model(tr.fit_tree(rows.where(F.col("split") == tr.TRAIN)), path)
+    rows, growth = _stored_training_rows(spark, root)
+    tr.save_model(tr.fit_tree(rows.where(F.col("split") == tr.TRAIN), **growth), path)
     model = tr.load_tree(path)
     summary = tr.holdout_summary(tr.classify(model, rows))
     return summary.select("n_train", "n_test", F.lit(model.numNodes).cast("long").alias("n_nodes"), "accuracy")
@@ -69,24 +82,28 @@ def holdout_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     return test.groupBy(activity_name("label").alias("label"), F.col("prediction")).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def per_user_holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:
+def per_user_holdout_accuracy(spark: SparkSession, root: str, parallelism: int = 4) -> DataFrame:
     """Leave-one-user-out accuracy: one forest per user, fitted on all others.
 
-    The fits run one after another on the cluster; the user list is the only
-    thing brought to the driver.
+    Each fit is a distributed job over the stored training rows; up to
+    ``parallelism`` of them run at once from driver threads, as a
+    cross-validator runs its folds.  The user list is the only thing
+    brought to the driver.
     """
-    rows = _training_rows(spark, root).persist()
+    rows, growth = _stored_training_rows(spark, root)
     users = [r[0] for r in rows.select("user_id").distinct().orderBy("user_id").collect()]
-    parts = []
-    for user in users:
+
+    def held_out(user: str) -> DataFrame:
         own = rows.where(F.col("user_id") == F.lit(user))
-        others = rows.where(F.col("user_id") != F.lit(user))
         if len(users) > 1:
-            scored = tr.classify(tr.fit_forest(others), own)
+            scored = tr.classify(tr.fit_forest(rows.where(F.col("user_id") != F.lit(user)), **growth), own)
             correct = F.count(F.when(F.col("prediction_index").cast("double") == F.col("label"), 1))
         else:
             scored, correct = own, F.lit(None).cast("long")
-        parts.append(scored.agg(F.lit(user).alias("user_id"), F.count(F.lit(1)).alias("n_rows"), correct.alias("n_correct")))
+        return scored.agg(F.lit(user).alias("user_id"), F.count(F.lit(1)).alias("n_rows"), correct.alias("n_correct"))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        parts = list(pool.map(held_out, users))
     if not parts:
         empty = "user_id string, n_rows bigint, n_correct bigint, accuracy double"
         return spark.createDataFrame([], empty)

@@ -52,6 +52,17 @@ def test_same_rows_and_seed_give_the_same_forest(spark):
     assert a == b
 
 
+def test_large_fit_growth_settings_leave_the_forest_unchanged(spark):
+    rows = _rows(spark, seed=5)
+    plain = tr.fit_forest(rows)
+    cached = tr.fit_forest(rows, **tr.growth_params(tr.LARGE_FIT_ROWS))
+    assert tr.growth_params(tr.LARGE_FIT_ROWS - 1) == {}
+    def bodies(model):
+        return [t.toDebugString.split("\n", 1)[1] for t in model.trees]
+
+    assert bodies(plain) == bodies(cached)
+
+
 def test_vote_equals_plain_count_of_tree_predictions(spark):
     rows = _rows(spark, seed=2)
     model = tr.fit_forest(rows)
