@@ -9,6 +9,16 @@ from __future__ import annotations
 
 from importlib import resources
 
+# Streaming queries whose rows, once their stream is drained, are exactly
+# those of a batch query; the batch query's SQL states them too.
+DRAINED_STREAMS = {
+    "stream_samples": "ingest_acceleration",
+    "stream_latest_samples": "latest_samples",
+    "stream_latest_features": "latest_window_features",
+    "stream_interval_features": "window_features",
+    "stream_csv_import": "import_csv_samples",
+}
+
 
 def names() -> list[str]:
     """Names of the queries with reference SQL."""
@@ -18,3 +28,10 @@ def names() -> list[str]:
 def load(name: str) -> str:
     """The reference SQL of query ``name``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+
+
+def statements() -> dict[str, str]:
+    """Reference SQL of every query that has one, drained streams included."""
+    out = {name: load(name) for name in names()}
+    out.update({name: load(batch) for name, batch in DRAINED_STREAMS.items()})
+    return out

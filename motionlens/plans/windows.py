@@ -3,7 +3,7 @@ parts of them, and the newest-samples windows serving classifies."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motionlens.functions.columns import axes_valid, round_report
@@ -117,8 +117,6 @@ def peak_span(spark: SparkSession, root: str) -> DataFrame:
 
 def peak_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Gap from each distinct peak time to the previous one in its window."""
-    from pyspark.sql import Window
-
     times = _peaks(spark, root).where("is_peak").select(*WINDOW_KEYS, F.col("timestamp").alias("peak_ts")).distinct()
     w = Window.partitionBy(*WINDOW_KEYS).orderBy("peak_ts")
     gaps = times.withColumn("gap_ms", F.col("peak_ts") - F.lag("peak_ts").over(w))
