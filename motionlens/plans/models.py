@@ -120,15 +120,18 @@ def serve_latest(
     n: int = LATEST_N,
     on_invalid: str = FAIL,
     clock: str = "wall",
+    since: int | None = None,
 ) -> DataFrame:
     """One prediction row per user from their newest ``n`` valid samples.
 
     ``clock="wall"`` stamps rows with the current time in ms, as a live
     service does; ``clock="event"`` with the newest sample time in the
-    window, which makes the rows reproducible.
+    window, which makes the rows reproducible.  ``since`` (ms) limits the
+    history read to recent samples (see ``latest_samples``): users silent
+    since then get no row.
     """
     valid = checked_samples(samples, on_invalid)
-    window = latest_samples(valid, n)
+    window = latest_samples(valid, n, since=since)
     features = feat.window_features(window, ["user_id"], extra=[F.max("timestamp").alias("newest_ts")])
     scored = tr.classify(model, features)
     stamp = F.col("newest_ts") if clock == "event" else F.unix_millis(F.current_timestamp())

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from motionlens.functions.columns import axes_valid
 from motionlens.operators import features as feat
+from motionlens.operators.intervals import interval_windows
 from motionlens.operators.selection import latest_samples, user_samples
 from motionlens.sources.tables import read_table
 
@@ -22,8 +23,6 @@ def test_latest_window_features_use_one_exchange_and_no_python(spark, data_dir):
 
 
 def test_interval_features_use_one_exchange(spark, data_dir):
-    from motionlens.operators.intervals import interval_windows
-
     samples = read_table(spark, str(data_dir / "sf0.001"), "acceleration")
     plan = _plan(feat.window_features(interval_windows(samples), ["user_id", "interval_id"]))
     assert plan.count("Exchange hashpartitioning") == 1
@@ -33,3 +32,15 @@ def test_user_filter_and_columns_reach_the_scan(spark, data_dir):
     samples = read_table(spark, str(data_dir / "sf0.001"), "acceleration")
     plan = _plan(user_samples(samples, "demo-shared"))
     assert "PushedFilters: [IsNotNull(user_id), EqualTo(user_id,demo-shared)]" in plan
+
+
+def test_since_bound_reaches_the_scan_and_keeps_recent_windows(spark, data_dir):
+    samples = read_table(spark, str(data_dir / "sf0.001"), "acceleration").where(axes_valid())
+    newest = {r[0]: r[1] for r in samples.groupBy("user_id").agg({"timestamp": "max"}).collect()}
+    since = sorted(newest.values())[len(newest) // 2]
+    bounded = latest_samples(samples, since=since)
+    assert "GreaterThanOrEqual(timestamp," in _plan(bounded)
+    recent = samples.where(samples.timestamp >= since)
+    expected = sorted(tuple(r) for r in latest_samples(recent).collect())
+    assert sorted(tuple(r) for r in bounded.collect()) == expected
+    assert {r["user_id"] for r in bounded.collect()} == {u for u, t in newest.items() if t >= since}
