@@ -35,10 +35,11 @@ def interval_windows(samples: DataFrame, anchor: int = 0, length: int = INTERVAL
     return assign_intervals(samples.where(axes_valid()), anchor, length)
 
 
-def span_rows(labelled: DataFrame, gap: int = SPAN_GAP_MS, block_ms: int = BLOCK_MS) -> DataFrame:
+def span_rows(labelled: DataFrame, gap: int = SPAN_GAP_MS, block_ms: int = BLOCK_MS, stop: str | None = None) -> DataFrame:
     """Rows of exactly named activities with the ``start`` of their recording
     span: per user and activity, a new span begins where the gap to the
-    previous timestamp exceeds ``gap``."""
+    previous timestamp exceeds ``gap``.  ``stop`` names an optional column
+    for the span's last timestamp."""
     named = labelled.where(F.col("activity").isin(*ACTIVITY_NAMES))
     return mark_sessions(
         named,
@@ -46,6 +47,7 @@ def span_rows(labelled: DataFrame, gap: int = SPAN_GAP_MS, block_ms: int = BLOCK
         lambda prev, cur: (cur["timestamp"] - prev["timestamp"]) > F.lit(gap),
         out="start",
         block_ms=block_ms,
+        end=stop,
     )
 
 
@@ -66,11 +68,9 @@ def span_interval_rows(labelled: DataFrame, gap: int = SPAN_GAP_MS, length: int
     """Valid rows of each span's intervals counted back from its stop:
     interval i = 1 - intervals ... 0 holds ``stop + (i-1)·f < ts < stop + i·f``.
     Columns: user_id, activity, start, stop, interval_index, timestamp, x, y, z."""
-    rows = span_rows(labelled, gap, block_ms)
-    keys = ["user_id", "activity", "start"]
-    spans = rows.groupBy(*keys).agg(F.max("timestamp").alias("stop"))
-    spans = spans.withColumn("intervals", F.floor((F.col("stop") - F.col("start")) / F.lit(length)).cast("long"))
-    valid = rows.where(axes_valid()).join(spans.where(F.col("intervals") >= 1), keys)
+    rows = span_rows(labelled, gap, block_ms, stop="stop")
+    spans = rows.withColumn("intervals", F.floor((F.col("stop") - F.col("start")) / F.lit(length)).cast("long"))
+    valid = spans.where(axes_valid() & (F.col("intervals") >= 1))
     out = valid.withColumn("interval_index", interval_id("timestamp", "stop", length)).where(
         F.col("interval_index").isNotNull() & (F.col("interval_index") >= 1 - F.col("intervals")) & (F.col("interval_index") <= 0)
     )

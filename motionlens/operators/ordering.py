@@ -72,13 +72,17 @@ def mark_sessions(
     ts: str = "timestamp",
     out: str = "session_start",
     block_ms: int = BLOCK_MS,
+    end: str | None = None,
 ) -> DataFrame:
-    """Adds ``out``, the timestamp of the first row of each row's session.
+    """Adds ``out``, the timestamp of the first row of each row's session,
+    and, when ``end`` names a column, the timestamp of its last row.
 
     Rows of a key are taken in (ts, *carry) order; a session starts at the
     key's first row and wherever ``breaks(prev, cur)`` is true, where both
     arguments map ``ts`` and each carry column to the previous and current
-    row's values.
+    row's values.  Start and end come out of the same pass, so a caller
+    needs no aggregate over sessions joined back to their rows (a join that
+    would send one long session to one task).
     """
     cols = [ts, *carry]
     base, gk = _surrogate_keys(df, keys)
@@ -87,28 +91,55 @@ def mark_sessions(
     w = Window.partitionBy(*bk).orderBy(*[F.col(c).asc_nulls_first() for c in cols])
     prev = {c: F.lag(c).over(w) for c in cols}
     cur = {c: F.col(c) for c in cols}
-    local = base.withColumns({"_rn": F.row_number().over(w), "_brk": breaks(prev, cur)})
-    inner_start = F.when((F.col("_rn") > 1) & F.col("_brk"), F.col(ts))
+    local = base.withColumns({"_rn": F.row_number().over(w), "_brk": breaks(prev, cur), "_prev_ts": F.lag(ts).over(w)})
+    inner_brk = (F.col("_rn") > 1) & F.col("_brk")
+    inner_start = F.when(inner_brk, F.col(ts))
     local = local.withColumn("_inner", F.max(inner_start).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    if end:
+        # Breaks cut a block into pieces; a piece that is followed by a break
+        # in the same block ends at its own latest timestamp.  Running and
+        # whole-partition frames keep this linear in the block's rows.
+        local = local.withColumn("_piece", F.count(inner_start).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        local = local.withColumn("_piece_end", F.max(ts).over(Window.partitionBy(*bk, "_piece")))
 
     row = F.struct(*[F.col(c) for c in cols])
     blocks = local.groupBy(*bk).agg(
-        F.min(row).alias("_first"), F.max(row).alias("_last"), F.max(inner_start).alias("_inner_last")
+        F.min(row).alias("_first"),
+        F.max(row).alias("_last"),
+        F.max(inner_start).alias("_inner_last"),
+        F.min(F.when(inner_brk, F.col("_prev_ts"))).alias("_first_inner_prev"),
+        F.count(inner_start).alias("_n_breaks"),
     )
     wb = Window.partitionBy(*gk).orderBy("_blk")
     prev_last = F.lag("_last").over(wb)
     first_breaks = prev_last.isNull() | F.coalesce(
         breaks({c: prev_last[c] for c in cols}, {c: F.col("_first")[c] for c in cols}), F.lit(False)
     )
-    blocks = blocks.withColumns({"_fbrk": first_breaks})
+    blocks = blocks.withColumns({"_fbrk": first_breaks, "_prev_last_ts": prev_last[ts]})
     end_start = F.coalesce(F.col("_inner_last"), F.when(F.col("_fbrk"), F.col("_first")[ts]))
     blocks = blocks.withColumn("_end", end_start)
-    blocks = blocks.select(
-        *bk,
+    # Where the session running into a block closes: before the block's first
+    # row when that row breaks, else before the block's first inner break.
+    head_close = F.when(F.col("_fbrk"), F.col("_prev_last_ts")).otherwise(F.col("_first_inner_prev"))
+    blocks = blocks.withColumn("_head_close", head_close)
+    block_cols = [
         F.when(F.col("_fbrk"), F.col("_first")[ts])
         .otherwise(F.last("_end", ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_head"),
-    )
+    ]
+    if end:
+        # The last piece of a block runs on to the next close in a later
+        # block, found walking the blocks newest first, or to the key's end.
+        later = Window.partitionBy(*gk).orderBy(F.col("_blk").desc()).rowsBetween(Window.unboundedPreceding, -1)
+        key_last = F.max(F.col("_last")[ts]).over(Window.partitionBy(*gk))
+        block_cols.append(F.coalesce(F.last("_head_close", ignorenulls=True).over(later), key_last).alias("_tail"))
+        block_cols.append(F.col("_n_breaks"))
+    blocks = blocks.select(*bk, *block_cols)
     joined = local.join(blocks, bk)
-    drop = [c for c in set(gk) - set(keys)] + ["_blk", "_rn", "_brk", "_inner", "_head"]
-    return joined.withColumn(out, F.coalesce(F.col("_inner"), F.col("_head"))).drop(*drop)
+    drop = [c for c in set(gk) - set(keys)] + ["_blk", "_rn", "_brk", "_prev_ts", "_inner", "_head"]
+    marked = joined.withColumn(out, F.coalesce(F.col("_inner"), F.col("_head")))
+    if end:
+        last_piece = F.col("_piece") == F.col("_n_breaks")
+        marked = marked.withColumn(end, F.when(last_piece, F.col("_tail")).otherwise(F.col("_piece_end")))
+        drop += ["_piece", "_piece_end", "_tail", "_n_breaks"]
+    return marked.drop(*drop)

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -59,6 +61,35 @@ def test_mark_sessions_equals_sequential_scan(spark):
     assert got == _sessions_by_hand(rows, 40)
 
 
+def _session_bounds_by_hand(rows, gap):
+    by_key = {}
+    for user, t, *_ in rows:
+        by_key.setdefault(user, []).append(t)
+    bounds = {}
+    for user, ts in by_key.items():
+        ts.sort()
+        sessions = []
+        for t in ts:
+            if not sessions or t - sessions[-1][-1] > gap:
+                sessions.append([t])
+            else:
+                sessions[-1].append(t)
+        for s in sessions:
+            for t in s:
+                bounds[(user, t)] = (s[0], s[-1])
+    return bounds
+
+
+@pytest.mark.parametrize("gap,block_ms", [(40, 113), (300, 50), (5, 10_000)])
+def test_session_ends_equal_sequential_scan(spark, gap, block_ms):
+    rows = _rows(11, 400)
+    df = spark.createDataFrame(rows, "user_id string, timestamp long, x double, y double, z double")
+    marked = mark_sessions(df, ["user_id"], lambda p, c: (c["timestamp"] - p["timestamp"]) > F.lit(gap), block_ms=block_ms, end="session_end")
+    got = {(r["user_id"], r["timestamp"]): (r["session_start"], r["session_end"]) for r in marked.collect()}
+    assert got == _session_bounds_by_hand(rows, gap)
+    assert marked.count() == len(rows)
+
+
 def test_rolling_chunks_equal_one_chunk(spark):
     df = spark.createDataFrame([r for r in _rows(9, 300) if r[0] is not None], "user_id string, timestamp long, x double, y double, z double")
     small = rolling_features(df, n=5, chunk=7, block_ms=211)
