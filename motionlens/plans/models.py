@@ -15,9 +15,9 @@ from motionlens.operators import training as tr
 from motionlens.operators.intervals import INTERVAL_MS, interval_windows
 from motionlens.operators.selection import LATEST_N, latest_samples
 from motionlens.schema import PREDICTION_SCHEMA
-from motionlens.session import checkpoint_root, run_folder
+from motionlens.session import run_folder
 from motionlens.sources.samples import FAIL, checked_samples
-from motionlens.sources.tables import read_table, write_table
+from motionlens.sources.tables import read_table, stored, write_table
 
 
 def _training_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -25,13 +25,11 @@ def _training_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stored_training_rows(spark: SparkSession, root: str) -> tuple[DataFrame, dict]:
-    """The labelled intervals written once to the shared checkpoint folder,
-    and the tree-growth settings their size calls for.  The fit's passes and
-    the scoring read the rows back instead of recomputing features, nothing
-    stays pinned in executor memory after the job, and a lost executor costs
-    a re-read, not a replay of the feature plan."""
-    checkpoint_root(spark)
-    rows = _training_rows(spark, root).checkpoint()
+    """The labelled intervals written once as a table in a new folder under
+    the shared checkpoint folder, and the tree-growth settings their size
+    calls for.  The fit's passes and the scoring read the stored rows
+    instead of recomputing features; their count comes from file footers."""
+    rows = stored(_training_rows(spark, root), f"{run_folder(spark, 'training_rows')}/rows")
     return rows, tr.growth_params(rows.count())
 
 
@@ -110,7 +108,7 @@ def per_user_holdout_accuracy(spark: SparkSession, root: str, parallelism: int =
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    out = out.checkpoint()
+    out = stored(out, f"{run_folder(spark, 'per_user_holdout_accuracy')}/accuracy")
     return out.withColumn("accuracy", F.col("n_correct") / F.col("n_rows"))
 
 

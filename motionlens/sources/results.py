@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from motionlens.operators.results import one_per_key
 from motionlens.schema import PREDICTION_SCHEMA
-from motionlens.sources.tables import read_path, write_table
+from motionlens.session import run_folder
+from motionlens.sources.tables import read_path, stored, write_table
 
 
 def append_predictions(rows: DataFrame, path: str | None, fmt: str = "parquet", **options: str) -> None:
@@ -17,9 +18,9 @@ def append_predictions(rows: DataFrame, path: str | None, fmt: str = "parquet",
 
 def compact_results(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Rewrites the result table at ``path`` with one row per (user_id,
-    timestamp) and returns it.  The compacted rows are checkpointed to the
-    shared checkpoint folder first, so the overwrite never reads the files it
-    replaces; running it again changes nothing."""
-    compacted = one_per_key(read_path(spark, path, fmt, PREDICTION_SCHEMA)).checkpoint()
+    timestamp) and returns it.  The compacted rows are first written to a
+    new folder under the shared checkpoint folder, so the overwrite never
+    reads the files it replaces; running it again changes nothing."""
+    compacted = stored(one_per_key(read_path(spark, path, fmt, PREDICTION_SCHEMA)), f"{run_folder(spark, 'compact_results')}/rows")
     write_table(compacted, path, fmt, mode="overwrite")
     return read_path(spark, path, fmt, PREDICTION_SCHEMA)

@@ -49,3 +49,15 @@ def write_table(df: DataFrame, path: str | None, fmt: str = "parquet", mode: str
         writer.save(path)
     else:
         writer.save()
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Writes ``df`` once as a Parquet table at ``path`` (a new folder in
+    shared storage) and returns the table read back.
+
+    Later passes read the stored columns instead of recomputing the plan, a
+    lost executor costs a re-read instead of a replay of the lineage, and
+    nothing stays pinned in executor memory.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
