@@ -24,6 +24,7 @@ from motionlens.functions.columns import activity_index, activity_name
 from motionlens.operators import features as feat
 from motionlens.operators import intervals as iv
 from motionlens.schema import ACTIVITY_NAMES, FEATURE_NAMES
+from motionlens.session import shuffle_partitions
 
 # Forest settings: 10 trees, features per split chosen automatically, gini, depth 20, 32 bins, seed 12345.
 FOREST_PARAMS = dict(numTrees=10, featureSubsetStrategy="auto", impurity="gini", maxDepth=20, maxBins=32, seed=12345)
@@ -90,7 +91,7 @@ def fit_partitions(df: DataFrame) -> int:
     """Partitions a fit lays its rows out in: the session's shuffle
     partitions, so the layout grows with the cluster's setting and stays the
     same from run to run."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return shuffle_partitions(df.sparkSession)
 
 
 def fit_layout(df: DataFrame, partitions: int | None = None, keys: Sequence[str] = INTERVAL_KEYS) -> DataFrame:
