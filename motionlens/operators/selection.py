@@ -55,8 +55,8 @@ def latest_samples(
     most ``n`` rows per map task.
 
     ``since`` (ms) bounds the history read: only rows at or after it are
-    ranked, and the bound reaches the scan as a pushed filter, so older row
-    groups and time partitions are skipped.  Keys with no row since then get
+    ranked, and the bound reaches the scan as a pushed filter, so row groups
+    whose newest sample is older are skipped.  Keys with no row since then get
     no window, and a key with fewer than ``n`` rows since then gets those.
     """
     if since is not None:
