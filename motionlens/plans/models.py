@@ -85,31 +85,33 @@ def per_user_holdout_accuracy(spark: SparkSession, root: str, parallelism: int =
 
     Each fit is a distributed job over the stored training rows; up to
     ``parallelism`` of them run at once from driver threads, as a
-    cross-validator runs its folds.  The user list is the only thing
-    brought to the driver.
+    cross-validator runs its folds.  Each user's one-row result is written
+    to its own folder as soon as it is known, so no plan unions all users
+    and concurrent writers never share an output folder.  The user list is
+    the only thing brought to the driver.
     """
     rows, growth = _stored_training_rows(spark, root)
     users = [r[0] for r in rows.select("user_id").distinct().orderBy("user_id").collect()]
+    out = f"{run_folder(spark, 'per_user_holdout_accuracy')}/accuracy"
 
-    def held_out(user: str) -> DataFrame:
+    def held_out(item: tuple[int, str]) -> None:
+        i, user = item
         own = rows.where(F.col("user_id") == F.lit(user))
         if len(users) > 1:
             scored = tr.classify(tr.fit_forest(rows.where(F.col("user_id") != F.lit(user)), **growth), own)
             correct = F.count(F.when(F.col("prediction_index").cast("double") == F.col("label"), 1))
         else:
             scored, correct = own, F.lit(None).cast("long")
-        return scored.agg(F.lit(user).alias("user_id"), F.count(F.lit(1)).alias("n_rows"), correct.alias("n_correct"))
+        result = scored.agg(F.lit(user).alias("user_id"), F.count(F.lit(1)).alias("n_rows"), correct.alias("n_correct"))
+        result.write.parquet(f"{out}/user={i}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        parts = list(pool.map(held_out, users))
-    if not parts:
+        list(pool.map(held_out, enumerate(users)))
+    if not users:
         empty = "user_id string, n_rows bigint, n_correct bigint, accuracy double"
         return spark.createDataFrame([], empty)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    out = stored(out, f"{run_folder(spark, 'per_user_holdout_accuracy')}/accuracy")
-    return out.withColumn("accuracy", F.col("n_correct") / F.col("n_rows"))
+    stored_results = spark.read.schema("user_id string, n_rows bigint, n_correct bigint").parquet(f"{out}/user=*")
+    return stored_results.withColumn("accuracy", F.col("n_correct") / F.col("n_rows"))
 
 
 def serve_latest(
