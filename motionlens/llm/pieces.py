@@ -24,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 # Words and pairs of pieces that a worker remembers; beyond that it starts anew.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 
 
 def default_model() -> str:
@@ -46,11 +46,15 @@ class PieceEncoder:
         self.end = self.model.eos_id()
         if any(SPACE in p.lstrip(SPACE) or p.startswith(SPACE * 2) and p.strip(SPACE) for p in self.ids):
             raise ValueError("pieces with a space after their start or with several before a word are not supported")
+        if not {c for p in self.ids for c in p} <= self.ids.keys():
+            raise ValueError("every character of a piece must be a piece itself")
         self.finder = ahocorasick.Automaton()
-        for piece in self.ids:
-            if self.merged(piece) == [piece]:  # others can never come out of merging
-                self.finder.add_word(piece, piece)
+        reachable = {p for p in self.ids if self.merged(p) == [p]}  # others can never come out of merging
+        for piece in reachable:
+            self.finder.add_word(piece, (len(piece) - 1, piece))
         self.finder.make_automaton()
+        starts = {p: [p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in reachable] for p in reachable}
+        self.shorter = {p: found[0] if found else None for p, found in starts.items()}
         self.words: dict[str, tuple[int, ...]] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
 
@@ -88,51 +92,59 @@ class PieceEncoder:
             known = self.pairs[left, right] = self.merged(left + right) == [left, right]
         return known
 
+    def longest(self, word: str, at: int) -> str | None:
+        """The longest piece that starts at a place of a word, if any does."""
+        if at < len(word):
+            for end, (back, piece) in self.finder.iter_long(word, at):
+                return piece if end - back == at else None
+        return None
+
     def split(self, word: str) -> list[str]:
         """Pieces of a word; characters without a piece stand alone."""
-        longest: dict[int, str] = {}
-        for end, piece in self.finder.iter(word):
-            start = end + 1 - len(piece)
-            if len(piece) > len(longest.get(start, "")):
-                longest[start] = piece
+        pairs, shorter, size = self.pairs, self.shorter, len(word)
         out: list[str] = []
-        at, failed, piece = 0, 0, longest.get(0)
-        while at < len(word):
-            if at not in longest:  # merging never crosses a character without a piece
+        at, failed, last = 0, 0, None
+        piece = self.longest(word, 0)
+        while at < size:
+            if word[at] not in shorter:  # merging never crosses a character without a piece
                 out.append(word[at])
-                at += 1
-                piece = longest.get(at)
+                at, last = at + 1, None
+                piece = self.longest(word, at)
                 continue
-            while piece and (failed >> (at + len(piece)) & 1 or piece not in self.finder or out and out[-1] in self.ids and not self.fits(out[-1], piece)):
-                piece = piece[:-1]
+            while piece and (
+                failed and failed >> (at + len(piece)) & 1
+                or last and not (fits if (fits := pairs.get((last, piece))) is not None else self.fits(last, piece))
+            ):
+                piece = shorter[piece]
             if piece:
                 out.append(piece)
-                at += len(piece)
-                piece = longest.get(at)
+                at, last = at + len(piece), piece
+                piece = self.longest(word, at)
             else:
                 failed |= 1 << at
-                piece = out.pop()
-                at -= len(piece)
-                piece = piece[:-1]
+                dropped = out.pop()
+                at -= len(dropped)
+                last = out[-1] if out and out[-1] in shorter else None
+                piece = shorter[dropped]
         return out
 
     def ids_of(self, word: str) -> tuple[int, ...]:
         """Ids of a run of spaces and the word behind it."""
         found = self.words.get(word)
         if found is None:
-            bare = word.lstrip(SPACE)
-            spaces = len(word) - len(bare)
-            pieces = self.split(word[spaces - 1 :] if spaces else word) if bare else []
+            spaces = len(word) - len(word.lstrip(SPACE))
+            pieces = self.split(word[max(0, spaces - 1) :]) if spaces < len(word) else []
             # Spaces that the word does not take merge among themselves; equal scores are taken from the left.
-            if spaces and pieces and pieces[0] != SPACE:
-                spaces -= 1
-            elif pieces and pieces[0] == SPACE:
+            if pieces and pieces[0] == SPACE:
                 pieces = pieces[1:]
-            ids: list[int] = []
-            for p in [*self.merged(SPACE * spaces), *pieces]:
-                i = self.ids.get(p)
-                ids += [i] if i is not None else [self.bytes[b] for b in p.encode()]
-            found = tuple(ids)
+            elif pieces and spaces:
+                spaces -= 1
+            if spaces:
+                pieces = self.merged(SPACE * spaces) + pieces
+            try:
+                found = tuple([self.ids[p] for p in pieces])
+            except KeyError:
+                found = tuple(i for p in pieces for i in ([self.ids[p]] if p in self.ids else [self.bytes[b] for b in p.encode()]))
             if len(word) <= 64:
                 if len(self.words) >= REMEMBERED:
                     self.words.clear()
