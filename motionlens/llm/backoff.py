@@ -45,10 +45,20 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def vocabulary(docs: DataFrame, size: int = VOCABULARY) -> list[bytes]:
-    """The ``size`` most frequent words of up to ``LONGEST_WORD`` bytes, equal
-    counts in byte order.  Only these reach the driver."""
-    words = word_counts(docs).where(F.octet_length("word") <= LONGEST_WORD)
-    return [bytes(r[0]) for r in words.orderBy(F.desc("n"), "word").limit(size).select("word").collect()]
+    """The most frequent words of up to ``LONGEST_WORD`` bytes, seen twice at
+    least: as many whole classes of nearly equal frequency as hold ``size``
+    words or fewer.  Only a count for each class and these words reach the
+    driver."""
+    words = word_counts(docs).where((F.col("n") > 1) & (F.octet_length("word") <= LONGEST_WORD))
+    words = kept_once(words.select("word", F.floor(F.log2("n") * 32).alias("class")), "word_classes")
+    least, room = None, size
+    for row in sorted(words.groupBy("class").count().collect(), reverse=True):
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["class"]
+    found = words.where(F.col("class") >= least).select("word").collect() if least is not None else []
+    return sorted(bytes(r[0]) for r in found)
 
 
 def document_grams(docs: DataFrame, words: list[bytes], order: int = ORDER) -> DataFrame:

@@ -13,12 +13,10 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motionlens.llm.frames import kept_once, record_key, uniform, unused
+from motionlens.llm.frames import record_key, uniform, unused
 
 # Related languages by family; a language that is not listed is a family of its own.
 FAMILIES = {
@@ -44,9 +42,37 @@ def trigrams(text: str) -> np.ndarray:
     return (mixed >> np.uint32(18)).astype(np.int64)
 
 
-def _vector(text: str | None) -> SparseVector:
-    grams, times = np.unique(trigrams(text or ""), return_counts=True)
-    return SparseVector(BUCKETS, grams, times * (100.0 / max(1, times.sum())))
+def _features(text: Column) -> Column:
+    """The distinct trigrams of a text and their shares in percent."""
+
+    @F.pandas_udf("grams array<int>, parts array<float>")
+    def count(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            grams, times = np.unique(trigrams(text or ""), return_counts=True)
+            rows.append((grams.astype(np.int32), (times * (100.0 / max(1, times.sum()))).astype(np.float32)))
+        return pd.DataFrame(rows, columns=["grams", "parts"])
+
+    return count(text)
+
+
+def fit_duel(rows: Sequence[tuple[np.ndarray, np.ndarray]], second: np.ndarray, cost: float = 1.0, rounds: int = 15) -> tuple[np.ndarray, float]:
+    """Weights and offset of a linear support vector machine that is positive
+    for the ``second`` class, by coordinate descent on its dual problem: each
+    step moves one row's multiplier to its best value between 0 and ``cost``."""
+    weights, offset, held = np.zeros(BUCKETS), 0.0, np.zeros(len(rows))
+    sides, squares = np.where(second, 1.0, -1.0), [float(parts @ parts) + 1 for _, parts in rows]
+    order = np.random.default_rng(1)
+    for _ in range(rounds):
+        for i in order.permutation(len(rows)):
+            grams, parts = rows[i]
+            short = 1 - sides[i] * (weights[grams] @ parts + offset)
+            new = min(max(held[i] + short / squares[i], 0.0), cost)
+            step, held[i] = (new - held[i]) * sides[i], new
+            if step:
+                weights[grams] += step * parts
+                offset += step
+    return weights, offset
 
 
 class Duels:
@@ -91,12 +117,11 @@ class LanguageModel:
         return language, sure * within
 
 
-def _duels(rows: DataFrame, column: str, names: Sequence[str]) -> Duels:
+def _duels(rows: pd.DataFrame, column: str, names: Sequence[str]) -> Duels:
     pairs = {}
     for a, b in combinations(names, 2):
-        two = rows.where(F.col(column).isin(a, b)).select("features", (F.col(column) == b).cast("double").alias("label"))
-        found = LinearSVC(maxIter=15, regParam=0.01, standardization=False).fit(two)
-        pairs[a, b] = found.coefficients.toArray(), found.intercept
+        two = rows[rows[column].isin([a, b])]
+        pairs[a, b] = fit_duel(list(zip(two["grams"], two["parts"])), (two[column] == b).to_numpy())
     return Duels(names, pairs)
 
 
@@ -104,7 +129,8 @@ def fit_languages(labelled: DataFrame, families: Mapping[str, Sequence[str]] = F
     """Learns from rows with text and a language ``lang``.
 
     Every language is represented by about ``rows_per_language`` of its rows,
-    chosen by the hash of their id, which bounds the fit at any table size.
+    chosen by the hash of their id, which bounds at any table size what the
+    driver gathers and fits on.
     Rows whose text or language is NULL are left out.
     """
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
@@ -116,12 +142,10 @@ def fit_languages(labelled: DataFrame, families: Mapping[str, Sequence[str]] = F
     for lang, n in counts.items():
         share = F.when(F.col("lang") == lang, rows_per_language / n).otherwise(share)
         family = F.when(F.col("lang") == lang, family_of.get(lang, lang)).otherwise(family)
-    vector = F.udf(_vector, VectorUDT())
     sample = rows.where(uniform(record_key(), F.lit("language")) < share)
-    sample = kept_once(sample.select("lang", family.alias("family"), vector("text").alias("features")), "language_sample")
-    members: dict[str, list[str]] = {}
-    for lang, name in sorted((r["lang"], r["family"]) for r in sample.select("lang", "family").distinct().collect()):
-        members.setdefault(name, []).append(lang)
+    sample = sample.select("lang", family.alias("family"), _features(F.col("text")).alias("x")).select("lang", "family", "x.*").toPandas()
+    sample = sample.sort_values(["lang", "grams"], key=lambda c: c if c.name == "lang" else c.map(bytes), ignore_index=True)
+    members = {name: sorted(langs.unique()) for name, langs in sample.groupby("family")["lang"]}
     if not members:
         return LanguageModel(None, {})
     return LanguageModel(_duels(sample, "family", sorted(members)), {f: _duels(sample, "lang", m) for f, m in members.items()})
