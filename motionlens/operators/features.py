@@ -18,9 +18,7 @@ samples.  The definitions, over the n samples of a window and each axis v:
 Two statistics need a per-window value on every sample first (the mean for
 the absolute deviation, the maximum y for the peaks).  ``window_features``
 takes them from a whole-partition window over the key, which shares one
-exchange with the final aggregate; that suits windows bounded in time or
-count.  ``window_features_by_join`` aggregates, joins the statistics back and
-aggregates again, which never buffers a group and suits unbounded keys.
+exchange with the final aggregate; windows are bounded in time or count.
 """
 
 from __future__ import annotations
@@ -115,19 +113,6 @@ def window_features(
     return out.select(*keys, *named, "n", *FEATURE_NAMES)
 
 
-def window_features_by_join(samples: DataFrame, keys: Sequence[str], ts: str = "timestamp", ratio: float = PEAK_RATIO) -> DataFrame:
-    """Same result as ``window_features`` without buffering any window: the
-    means and maximum are aggregated first (map-side combined) and joined
-    back on the keys.  Use it for windows that may grow without bound."""
-    keys = list(keys)
-    base = samples.select(*keys, ts, *AXES)
-    stats = base.groupBy(*keys).agg(
-        *[F.avg(a).alias(f"{_STAT}mean_{a}") for a in AXES], F.max("y").alias(f"{_STAT}max_y")
-    )
-    marked = _mark_peak_times(base.join(stats, keys), keys, ts, ratio)
-    return marked.groupBy(*keys).agg(*_feature_aggregates(ts)).select(*keys, "n", *FEATURE_NAMES)
-
-
 def empty_window_features(keys_df: DataFrame, features: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Features of every requested window in ``keys_df``: a window without
     samples gets ``n = 0`` and all 15 features 0.0."""

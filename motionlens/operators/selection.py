@@ -45,7 +45,6 @@ def latest_samples(
     samples: DataFrame,
     n: int = LATEST_N,
     keys: Sequence[str] = ("user_id",),
-    since: int | None = None,
 ) -> DataFrame:
     """Each key's newest ``n`` rows with ``rank`` 1 = newest.
 
@@ -53,14 +52,7 @@ def latest_samples(
     are fixed.  Spark plans this as a partial top-n per key before the
     exchange (``WindowGroupLimit``), so a key with a huge history ships at
     most ``n`` rows per map task.
-
-    ``since`` (ms) bounds the history read: only rows at or after it are
-    ranked, and the bound reaches the scan as a pushed filter, so row groups
-    whose newest sample is older are skipped.  Keys with no row since then get
-    no window, and a key with fewer than ``n`` rows since then gets those.
     """
-    if since is not None:
-        samples = samples.where(F.col("timestamp") >= F.lit(since))
     w = Window.partitionBy(*keys).orderBy(*newest_first())
     ranked = samples.withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= n)

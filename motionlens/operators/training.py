@@ -26,19 +26,15 @@ from motionlens.operators import intervals as iv
 from motionlens.schema import ACTIVITY_NAMES, FEATURE_NAMES
 from motionlens.session import shuffle_partitions
 
+# How trees are grown, not what they hold: each row's node id is cached between levels instead of shipping the partial
+# trees to every task, and the cache is checkpointed to the shared folder every 10 levels to cut lineage.
+GROWTH = dict(cacheNodeIds=True, checkpointInterval=10)
+
 # Forest settings: 10 trees, features per split chosen automatically, gini, depth 20, 32 bins, seed 12345.
-FOREST_PARAMS = dict(numTrees=10, featureSubsetStrategy="auto", impurity="gini", maxDepth=20, maxBins=32, seed=12345)
+FOREST_PARAMS = dict(numTrees=10, featureSubsetStrategy="auto", impurity="gini", maxDepth=20, maxBins=32, seed=12345) | GROWTH
 
 # Single-tree settings, the forest's impurity, depth, bins and seed.
-TREE_PARAMS = dict(impurity="gini", maxDepth=20, maxBins=32, seed=12345)
-
-# How deep trees are grown on large inputs, not what they hold: each row's
-# node id is cached between levels instead of shipping the partial trees to
-# every task, and the cache is checkpointed to the shared folder every 10
-# levels to cut lineage.  Below LARGE_FIT_ROWS rows the caching costs more
-# than it saves.
-LARGE_FIT_GROWTH = dict(cacheNodeIds=True, checkpointInterval=10)
-LARGE_FIT_ROWS = 1_000_000
+TREE_PARAMS = dict(impurity="gini", maxDepth=20, maxBins=32, seed=12345) | GROWTH
 
 # Users whose id's MD5 digest starts with one of these hex digits form the test side (a quarter of ids).
 TEST_DIGITS = ("0", "1", "2", "3")
@@ -82,11 +78,6 @@ def assemble(df: DataFrame, out: str = "features") -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURE_NAMES), outputCol=out).transform(df)
 
 
-def growth_params(n_rows: int) -> dict:
-    """Tree-growth settings for a fit over ``n_rows`` rows."""
-    return dict(LARGE_FIT_GROWTH) if n_rows >= LARGE_FIT_ROWS else {}
-
-
 def fit_partitions(df: DataFrame) -> int:
     """Partitions a fit lays its rows out in: the session's shuffle
     partitions, so the layout grows with the cluster's setting and stays the

@@ -5,6 +5,7 @@ backfill a full activity timeline."""
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,32 +15,26 @@ from motionlens.operators import features as feat
 from motionlens.operators import training as tr
 from motionlens.operators.intervals import INTERVAL_MS, interval_windows
 from motionlens.operators.selection import LATEST_N, latest_samples
-from motionlens.schema import PREDICTION_SCHEMA
 from motionlens.session import run_folder
+from motionlens.sources.results import append_predictions, read_results
 from motionlens.sources.samples import FAIL, checked_samples
 from motionlens.sources.tables import read_table, stored, write_table
 
 
-def _training_rows(spark: SparkSession, root: str) -> DataFrame:
-    return tr.labelled_intervals(read_table(spark, root, "labelled_acceleration"))
-
-
-def _stored_training_rows(spark: SparkSession, root: str) -> tuple[DataFrame, dict]:
+def _stored_training_rows(spark: SparkSession, root: str, length: int = INTERVAL_MS) -> DataFrame:
     """The labelled intervals written once as a table in a new folder under
-    the shared checkpoint folder, and the tree-growth settings their size
-    calls for.  The fit's passes and the scoring read the stored rows
-    instead of recomputing features; their count comes from file footers."""
-    rows = stored(_training_rows(spark, root), f"{run_folder(spark, 'training_rows')}/rows")
-    return rows, tr.growth_params(rows.count())
-
-
-def train_forest_to(spark: SparkSession, root: str, model_path: str, overwrite: bool = False) -> DataFrame:
-    """Fits the forest on the training side of the labelled intervals, stores
-    it at ``model_path`` and returns the intervals scored by the stored
-    model (loaded back from that path)."""
-    rows, growth = _stored_training_rows(spark, root)
-    model = tr.fit_forest(rows.where(F.col("split") == tr.TRAIN), **growth)
-    tr.save_model(model, model_path, overwrite)
+    the shared checkpoint folder.  The fit's passes and the scoring read the
+    stored rows instead of recomputing features."""
+    rows = tr.labelled_intervals(read_table(spark, root, "labelled_acceleration"), length)
+    return stored(rows, f"{run_folder(spark, 'training_rows')}/rows")
+
+
+def train_forest_to(spark: SparkSession, root: str, model_path: str, length: int = INTERVAL_MS) -> DataFrame:
+    """Fits the forest on the training side of the labelled intervals of
+    ``length`` ms, stores it at ``model_path``, which must be new, and returns
+    the intervals scored by the stored model (loaded back from that path)."""
+    rows = _stored_training_rows(spark, root, length)
+    tr.save_model(tr.fit_forest(rows.where(F.col("split") == tr.TRAIN)), model_path)
     return tr.classify(tr.load_forest(model_path), rows)
 
 
@@ -52,8 +47,8 @@ def train_activity_forest(spark: SparkSession, root: str) -> DataFrame:
 def train_activity_tree(spark: SparkSession, root: str) -> DataFrame:
     """Fits, stores and evaluates a single activity decision tree."""
     path = f"{run_folder(spark, 'train_activity_tree')}/tree"
-    rows, growth = _stored_training_rows(spark, root)
-    tr.save_model(tr.fit_tree(rows.where(F.col("split") == tr.TRAIN), **growth), path)
+    rows = _stored_training_rows(spark, root)
+    tr.save_model(tr.fit_tree(rows.where(F.col("split") == tr.TRAIN)), path)
     model = tr.load_tree(path)
     summary = tr.holdout_summary(tr.classify(model, rows))
     return summary.select("n_train", "n_test", F.lit(model.numNodes).cast("long").alias("n_nodes"), "accuracy")
@@ -90,7 +85,7 @@ def per_user_holdout_accuracy(spark: SparkSession, root: str, parallelism: int =
     and concurrent writers never share an output folder.  The user list is
     the only thing brought to the driver.
     """
-    rows, growth = _stored_training_rows(spark, root)
+    rows = _stored_training_rows(spark, root)
     users = [r[0] for r in rows.select("user_id").distinct().orderBy("user_id").collect()]
     out = f"{run_folder(spark, 'per_user_holdout_accuracy')}/accuracy"
 
@@ -98,7 +93,7 @@ def per_user_holdout_accuracy(spark: SparkSession, root: str, parallelism: int =
         i, user = item
         own = rows.where(F.col("user_id") == F.lit(user))
         if len(users) > 1:
-            scored = tr.classify(tr.fit_forest(rows.where(F.col("user_id") != F.lit(user)), **growth), own)
+            scored = tr.classify(tr.fit_forest(rows.where(F.col("user_id") != F.lit(user))), own)
             correct = F.count(F.when(F.col("prediction_index").cast("double") == F.col("label"), 1))
         else:
             scored, correct = own, F.lit(None).cast("long")
@@ -120,34 +115,57 @@ def serve_latest(
     n: int = LATEST_N,
     on_invalid: str = FAIL,
     clock: str = "wall",
-    since: int | None = None,
 ) -> DataFrame:
     """One prediction row per user from their newest ``n`` valid samples.
 
     ``clock="wall"`` stamps rows with the current time in ms, as a live
     service does; ``clock="event"`` with the newest sample time in the
-    window, which makes the rows reproducible.  ``since`` (ms) limits the
-    history read to recent samples (see ``latest_samples``): users silent
-    since then get no row.
+    window, which makes the rows reproducible.
     """
     valid = checked_samples(samples, on_invalid)
-    window = latest_samples(valid, n, since=since)
+    window = latest_samples(valid, n)
     features = feat.window_features(window, ["user_id"], extra=[F.max("timestamp").alias("newest_ts")])
     scored = tr.classify(model, features)
     stamp = F.col("newest_ts") if clock == "event" else F.unix_millis(F.current_timestamp())
     return scored.select("user_id", stamp.cast("long").alias("timestamp"), "prediction")
 
 
+def serve_into(samples: DataFrame, model_path: str, results: str, on_invalid: str = FAIL, clock: str = "wall") -> None:
+    """One serving run: labels each user's current activity with the forest
+    stored at ``model_path`` and appends the rows to the result table at
+    ``results``, without fitting anything."""
+    append_predictions(serve_latest(samples, tr.load_forest(model_path), on_invalid=on_invalid, clock=clock), results)
+
+
 def serve_latest_activity(spark: SparkSession, root: str, clock: str = "event") -> DataFrame:
-    """Labels each user's current activity and appends the rows to a result
-    table.  The forest is fitted on the labelled table and stored first;
-    serving loads it from that same path."""
+    """Each user's current activity as a first serving run stores it: fits and
+    stores a forest, then serves from that path into a new result table."""
     run = run_folder(spark, "serve_latest_activity")
     train_forest_to(spark, root, f"{run}/forest")
-    model = tr.load_forest(f"{run}/forest")
-    rows = serve_latest(read_table(spark, root, "acceleration"), model, on_invalid="drop", clock=clock)
-    write_table(rows, f"{run}/activity_results", mode="append")
-    return spark.read.schema(PREDICTION_SCHEMA).parquet(f"{run}/activity_results")
+    serve_into(read_table(spark, root, "acceleration"), f"{run}/forest", f"{run}/activity_results", "drop", clock)
+    return read_results(spark, f"{run}/activity_results")
+
+
+def serve_into_result_table(spark: SparkSession, root: str, clock: str = "event") -> DataFrame:
+    """The whole result table after one more serving run has appended to it.
+    The run works on a copy of the stored table, which it leaves as it is."""
+    run = run_folder(spark, "serve_into_result_table")
+    append_predictions(read_table(spark, root, "activity_results"), f"{run}/activity_results")
+    train_forest_to(spark, root, f"{run}/forest")
+    serve_into(read_table(spark, root, "acceleration"), f"{run}/forest", f"{run}/activity_results", "drop", clock)
+    return read_results(spark, f"{run}/activity_results")
+
+
+def train_by_interval_length(spark: SparkSession, root: str, lengths: tuple[int, ...] = (2000, 5000)) -> DataFrame:
+    """Fits and stores a forest for each interval length, at a path of its
+    own, and compares their accuracy on the same held-out users."""
+    run, rows = run_folder(spark, "train_by_interval_length"), []
+    for length in lengths:
+        summary = tr.holdout_summary(train_forest_to(spark, root, f"{run}/forest_{length}", length))
+        rows.append(summary.select(
+            F.lit(length).cast("long").alias("interval_ms"), (F.col("n_train") + F.col("n_test")).alias("n_rows"), "n_train", "n_test", "accuracy"
+        ))
+    return reduce(DataFrame.union, rows)
 
 
 def backfill_intervals(samples: DataFrame, model, length: int = INTERVAL_MS) -> DataFrame:

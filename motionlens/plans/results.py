@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from motionlens.operators import results as res
-from motionlens.sources.tables import read_table
+from motionlens.session import run_folder
+from motionlens.sources.results import compact_results
+from motionlens.sources.tables import read_table, table_path
 
 
 def _results(spark: SparkSession, root: str) -> DataFrame:
@@ -30,3 +32,8 @@ def activity_episodes(spark: SparkSession, root: str) -> DataFrame:
 def result_table_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per user: repeats, conflicts and error texts in the result table."""
     return res.result_table_profile(_results(spark, root))
+
+
+def compact_activity_results(spark: SparkSession, root: str) -> DataFrame:
+    """The stored predictions as a new table keyed by user and timestamp."""
+    return compact_results(spark, table_path(root, "activity_results"), f"{run_folder(spark, 'compact_results')}/activity_results")

@@ -26,10 +26,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "motio
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle-partition count, or its default parallelism when
-    the setting is not a number."""
-    value = spark.conf.get("spark.sql.shuffle.partitions", "")
-    return int(value) if value.isdigit() else spark.sparkContext.defaultParallelism
+    """The session's shuffle-partition count, Spark's default when unset."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -1,5 +1,8 @@
-"""The result table: prediction rows appended by serving runs, and its
-compaction to one prediction per user and timestamp."""
+"""The result table: prediction rows appended by serving runs and streams.
+
+Every writer adds files or folders of its own.  Readers take all files below
+the table's folder, however deep, so the rows of batch runs, streams and
+older single files are read together."""
 
 from __future__ import annotations
 
@@ -7,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from motionlens.operators.results import one_per_key
 from motionlens.schema import PREDICTION_SCHEMA
-from motionlens.session import run_folder
-from motionlens.sources.tables import read_path, stored, write_table
+from motionlens.sources.tables import read_path, write_table
 
 
 def append_predictions(rows: DataFrame, path: str | None, fmt: str = "parquet", **options: str) -> None:
@@ -16,11 +18,15 @@ def append_predictions(rows: DataFrame, path: str | None, fmt: str = "parquet",
     write_table(rows.select("user_id", "timestamp", "prediction"), path, fmt, mode="append", **options)
 
 
-def compact_results(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Rewrites the result table at ``path`` with one row per (user_id,
-    timestamp) and returns it.  The compacted rows are first written to a
-    new folder under the shared checkpoint folder, so the overwrite never
-    reads the files it replaces; running it again changes nothing."""
-    compacted = stored(one_per_key(read_path(spark, path, fmt, PREDICTION_SCHEMA)), f"{run_folder(spark, 'compact_results')}/rows")
-    write_table(compacted, path, fmt, mode="overwrite")
-    return read_path(spark, path, fmt, PREDICTION_SCHEMA)
+def read_results(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Every row of the result table, whoever wrote it."""
+    return read_path(spark, path, fmt, PREDICTION_SCHEMA, recursiveFileLookup="true")
+
+
+def compact_results(spark: SparkSession, path: str, target: str, fmt: str = "parquet") -> DataFrame:
+    """Writes the result table at ``path`` with one row per (user_id,
+    timestamp) as a new table at ``target`` and returns that.  The old table
+    stays as it is, so a failure or rows appended meanwhile lose nothing;
+    whoever owns it switches readers to the new one."""
+    write_table(one_per_key(read_results(spark, path, fmt)), target, fmt)
+    return read_results(spark, target, fmt)

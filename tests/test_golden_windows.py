@@ -51,12 +51,6 @@ def test_grouped_features(samples):
         assert out[case]["n"] == len(CASES[case])
 
 
-def test_join_form_equals_window_form(samples):
-    a = sorted(tuple(r) for r in feat.report(feat.window_features(samples, ["case"])).collect())
-    b = sorted(tuple(r) for r in feat.report(feat.window_features_by_join(samples, ["case"])).collect())
-    assert a == b
-
-
 def test_features_ignore_row_order_and_partitioning(samples):
     a = sorted(tuple(r) for r in feat.report(feat.window_features(samples, ["case"])).collect())
     shuffled = samples.repartition(5).orderBy(F.rand(7))

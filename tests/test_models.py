@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from motionlens.operators import training as tr
 from motionlens.schema import FEATURE_NAMES
+from motionlens.session import shuffle_partitions
 
 
 def _rows(spark, seed=1, users=("u1", "u2", "u3", "u4", "u5", "u6"), classes=(0, 1, 2, 3)):
@@ -52,15 +53,22 @@ def test_same_rows_and_seed_give_the_same_forest(spark):
     assert a == b
 
 
-def test_large_fit_growth_settings_leave_the_forest_unchanged(spark):
+def test_growth_settings_leave_the_forest_unchanged(spark):
     rows = _rows(spark, seed=5)
-    plain = tr.fit_forest(rows)
-    cached = tr.fit_forest(rows, **tr.growth_params(tr.LARGE_FIT_ROWS))
-    assert tr.growth_params(tr.LARGE_FIT_ROWS - 1) == {}
+
     def bodies(model):
         return [t.toDebugString.split("\n", 1)[1] for t in model.trees]
 
-    assert bodies(plain) == bodies(cached)
+    assert bodies(tr.fit_forest(rows)) == bodies(tr.fit_forest(rows, cacheNodeIds=False))
+
+
+def test_fit_layout_without_a_partition_setting(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    try:
+        assert shuffle_partitions(spark) >= 1
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def test_vote_equals_plain_count_of_tree_predictions(spark):

@@ -3,14 +3,10 @@ stay out of Python, and filters and columns reach the Parquet scan."""
 
 from __future__ import annotations
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-
 from motionlens.functions.columns import axes_valid
 from motionlens.operators import features as feat
 from motionlens.operators.intervals import interval_windows
 from motionlens.operators.selection import latest_samples, user_samples
-from motionlens.schema import SAMPLE_SCHEMA
 from motionlens.sources.tables import read_table
 
 
@@ -36,36 +32,3 @@ def test_user_filter_and_columns_reach_the_scan(spark, data_dir):
     samples = read_table(spark, str(data_dir / "sf0.001"), "acceleration")
     plan = _plan(user_samples(samples, "demo-shared"))
     assert "PushedFilters: [IsNotNull(user_id), EqualTo(user_id,demo-shared)]" in plan
-
-
-def test_since_bound_reaches_the_scan_and_keeps_recent_windows(spark, data_dir):
-    samples = read_table(spark, str(data_dir / "sf0.001"), "acceleration").where(axes_valid())
-    newest = {r[0]: r[1] for r in samples.groupBy("user_id").agg({"timestamp": "max"}).collect()}
-    since = sorted(newest.values())[len(newest) // 2]
-    bounded = latest_samples(samples, since=since)
-    assert "GreaterThanOrEqual(timestamp," in _plan(bounded)
-    recent = samples.where(samples.timestamp >= since)
-    expected = sorted(tuple(r) for r in latest_samples(recent).collect())
-    assert sorted(tuple(r) for r in bounded.collect()) == expected
-    assert {r["user_id"] for r in bounded.collect()} == {u for u, t in newest.items() if t >= since}
-
-
-def test_since_bound_skips_older_row_groups(spark, scratch):
-    n = 1000
-    table = pa.table({
-        "user_id": [f"u{i % 3}" for i in range(n)],
-        "timestamp": pa.array(range(n), pa.int64()),
-        "x": [0.0] * n, "y": [1.0] * n, "z": [2.0] * n,
-    })
-    pq.write_table(table, f"{scratch}/samples.parquet", row_group_size=100)
-    before = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        df = latest_samples(spark.read.schema(SAMPLE_SCHEMA).parquet(f"{scratch}/samples.parquet"), since=850)
-        rows = df.collect()
-        scan = df._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
-        scanned = scan.metrics().apply("numOutputRows").value()
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", before)
-    assert len(rows) == 150
-    assert scanned == 200
