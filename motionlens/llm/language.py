@@ -143,8 +143,8 @@ def fit_languages(labelled: DataFrame, families: Mapping[str, Sequence[str]] = F
         share = F.when(F.col("lang") == lang, rows_per_language / n).otherwise(share)
         family = F.when(F.col("lang") == lang, family_of.get(lang, lang)).otherwise(family)
     sample = rows.where(uniform(record_key(), F.lit("language")) < share)
-    sample = sample.select("lang", family.alias("family"), _features(F.col("text")).alias("x")).select("lang", "family", "x.*").toPandas()
-    sample = sample.sort_values(["lang", "grams"], key=lambda c: c if c.name == "lang" else c.map(bytes), ignore_index=True)
+    sample = sample.select("lang", family.alias("family"), _features(F.col("text")).alias("x")).select("lang", "family", "x.*").toArrow().to_pandas()
+    sample = sample.sort_values(["lang", "grams"], key=lambda c: c if c.name == "lang" else c.map(lambda x: x.tobytes()), ignore_index=True)
     members = {name: sorted(langs.unique()) for name, langs in sample.groupby("family")["lang"]}
     if not members:
         return LanguageModel(None, {})
