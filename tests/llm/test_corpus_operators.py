@@ -203,9 +203,7 @@ def test_shards_move_only_to_the_new_one(spark):
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_backoff_equals_a_plain_model(spark, docs, order):
     texts = [(r["doc_id"], (r["text"] or "").encode().split()) for r in docs.collect()]
-    times = Counter(w for _, t in texts for w in t)
-    known = lambda w: w if times[w] > 1 else "?"
-    padded = [(i, tuple(["<"] * (order - 1) + [known(w) for w in t]), len(t)) for i, t in texts]
+    padded = [(i, tuple(["<"] * (order - 1) + t), len(t)) for i, t in texts]
     grams = [(i, t[k : k + order]) for i, t, n in padded for k in range(n)]
     tables = [Counter(g[order - n :] for _, g in grams) for n in range(1, order + 1)]
     before = [Counter() for _ in tables]
