@@ -1,14 +1,17 @@
 """Stupid-backoff language-model scores, computed with joins.
 
 Every word of a document becomes one row holding the n-gram that ends there.
-Tables of n-gram counts, one for each length, give every n-gram its backed-off
-score once; the scores are joined to the rows and summed per document.  Words
-and n-grams are known by 64-bit hashes, so no list of words is ever gathered
-and every word of the corpus counts as itself.
+Counting those rows gives the n-gram table, from which the tables of all
+shorter n-grams follow; each n-gram's backed-off score is worked out once and
+joined back to the rows, which are then summed per document.
+
+Every word counts as itself.  Frequent words have short numbers, which keeps
+the rows small when they are shuffled; all others are numbered by their hash.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,91 +26,102 @@ ORDER = 2
 BACKOFF = 0.4
 # N-grams seen less often are not trusted: their words are scored by the shorter n-gram.
 LEAST_SEEN = 2
-# Texts that a task handles at once.
-TEXTS = 256
-_START = 1
-_NO_GRAM = 0
-_MIX = np.uint64(0x9E3779B97F4A7C15)
-
-
-def word_codes(text: bytes | None, order: int) -> np.ndarray:
-    """The hashes of a text's words behind ``order - 1`` start marks."""
-    words = (text or b"").split()
-    codes = np.full(len(words) + order - 1, _START, np.uint64)
-    codes[order - 1 :] = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    return codes
-
+# Most frequent words that get short numbers; this changes the size of the rows, not the scores.
+NUMBERED = 60_000
+LONGEST_NUMBERED = 64
+_BITS = 32
+_START, _FIRST = 0, 1
+_NO_GRAM = -1
 
-def grams(codes: np.ndarray, size: int) -> np.ndarray:
-    """One hash for each run of ``size`` codes; 0 for runs of none."""
-    n = max(0, len(codes) - size + 1)
-    found = np.zeros(n, np.uint64)
-    for k in range(size):
-        found = (found ^ codes[k : k + n]) * _MIX
-        found ^= found >> np.uint64(32)
-    return found
 
-
-def gram_counts(docs: DataFrame, order: int = ORDER) -> DataFrame:
-    """``(size, gram, before, after, n)``: how often each n-gram of 1 to
-    ``order`` words ends at a word of the texts, and the shorter n-grams
-    without its last and without its first word.  Each task counts its own
-    texts before anything is shuffled."""
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``(word, n)`` over the whole texts; words are counted per batch first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low in range(0, batch.num_rows, TEXTS):
-                codes = [word_codes(text.as_py(), order) for text in batch.column(0).slice(low, TEXTS)]
-                codes = [c for c in codes if len(c) >= order]
-                for size in range(1, order + 1) if codes else ():
-                    own = [c[order - size :] for c in codes]
-                    found, at, n = np.unique(np.concatenate([grams(c, size) for c in own]), return_index=True, return_counts=True)
-                    before = np.concatenate([grams(c[:-1], size - 1) for c in own])[at]
-                    after = np.concatenate([grams(c[1:], size - 1) for c in own])[at]
-                    columns = [np.full(len(n), size), found.view(np.int64), before.view(np.int64), after.view(np.int64), n]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["size", "gram", "before", "after", "n"])
-
-    parts = docs.select(F.col("text").cast("binary")).mapInArrow(count, "size long, gram long, before long, after long, n long")
-    return parts.groupBy("size", "gram", "before", "after").agg(F.sum("n").alias("n"))
-
-
-def document_grams(docs: DataFrame, order: int = ORDER) -> DataFrame:
-    """One row ``(doc_id, gram)`` per word: the ``order`` words ending there.
-    A document without words has one row without an n-gram."""
+            found: Counter[bytes] = Counter()
+            for text in batch.column(0):
+                found.update((text.as_py() or b"").split())
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], names=["word", "n"])
+
+    parts = docs.select(F.col("text").cast("binary")).mapInArrow(count, "word binary, n long")
+    return parts.groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def frequent_words(docs: DataFrame, size: int = NUMBERED) -> list[bytes]:
+    """The most frequent words of up to ``LONGEST_NUMBERED`` bytes, seen twice at
+    least: as many whole classes of nearly equal frequency as hold ``size``
+    words or fewer.  Only a count for each class and these words reach the
+    driver."""
+    words = word_counts(docs).where((F.col("n") > 1) & (F.octet_length("word") <= LONGEST_NUMBERED))
+    words = kept_once(words.select("word", F.floor(F.log2("n") * 32).alias("class")), "word_classes")
+    least, room = None, size
+    for row in sorted(words.groupBy("class").count().collect(), reverse=True):
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["class"]
+    found = words.where(F.col("class") >= least).select("word").collect() if least is not None else []
+    return sorted(bytes(r[0]) for r in found)
+
+
+def document_grams(docs: DataFrame, frequent: list[bytes], order: int = ORDER) -> DataFrame:
+    """One row ``(doc_id, gram)`` per word: the one or two words ending there,
+    32 bits each, with a start mark before the text.  Words that are not among
+    the ``frequent`` ones are numbered by their hash; two of them share a
+    number with a chance of one in four billion.  Every document has one more
+    row without an n-gram, so that those without words are kept."""
+    if order not in (1, 2):
+        raise ValueError("n-grams of one or two words are supported")
+    first_hash = len(frequent) + _FIRST
+    hashes = (1 << _BITS) - 1 - first_hash  # the largest number is left out, so no n-gram equals _NO_GRAM
+    known = docs.sparkSession.sparkContext.broadcast({w: i for i, w in enumerate(frequent, _FIRST)})
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = known.value
+        number = lambda w: ids.get(w) or first_hash + xxhash.xxh64_intdigest(w) % hashes
         for batch in batches:
-            for low in range(0, batch.num_rows, TEXTS):
-                part = batch.slice(low, TEXTS)
-                found = [grams(word_codes(text.as_py(), order), order) for text in part.column(1)]
-                found = [g if len(g) else np.array([_NO_GRAM], np.uint64) for g in found]
-                rows = pa.array(np.repeat(np.arange(len(found)), [len(g) for g in found]))
-                yield pa.RecordBatch.from_arrays([part.column(0).take(rows), pa.array(np.concatenate(found).view(np.int64))], names=["doc_id", "gram"])
+            for low in range(0, batch.num_rows, 256):
+                part, grams = batch.slice(low, 256), []
+                for text in part.column(1):
+                    own = (text.as_py() or b"").split()
+                    codes = np.full(len(own) + order - 1, _START, np.int64)
+                    codes[order - 1 :] = np.fromiter(map(number, own), np.int64, len(own))
+                    gram = np.full(len(own) + 1, _NO_GRAM, np.int64)
+                    gram[:-1] = sum(codes[k : k + len(own)] << _BITS * (order - 1 - k) for k in range(order))
+                    grams.append(gram)
+                rows = pa.array(np.repeat(np.arange(len(grams)), [len(g) for g in grams]))
+                yield pa.RecordBatch.from_arrays([part.column(0).take(rows), pa.array(np.concatenate(grams))], names=["doc_id", "gram"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(explode, f"doc_id {id_type}, gram long")
 
 
 def gram_scores(counts: DataFrame, order: int = ORDER, least_seen: int = LEAST_SEEN, backoff: float = BACKOFF) -> DataFrame:
-    """``(gram, score)``: the natural log of each n-gram's backed-off score.
-    An n-gram seen ``least_seen`` times scores its share among those with the
-    same first words; others score ``backoff`` times what the n-gram without
-    the first word does.  Single words score their share of all words."""
-    own = counts.where(F.col("size") == order)
-    totals = own.groupBy("before").agg(F.sum("n").alias("n_before"))
-    share = F.log(F.col("n") / F.col("n_before"))
-    if order == 1:  # nothing stands before single words, so this is one row
-        return own.join(F.broadcast(totals), "before").select("gram", share.alias("score"))
-    shorter = gram_scores(counts, order - 1, least_seen, backoff).toDF("after", "shorter")
-    joined = own.join(totals, "before").join(shorter, "after")
-    return joined.select("gram", F.when(F.col("n") >= least_seen, share).otherwise(F.col("shorter") + float(np.log(backoff))).alias("score"))
+    """``(gram, score)``: the natural log of each n-gram's backed-off score,
+    from ``(gram, n)``.  An n-gram seen ``least_seen`` times scores its share
+    among those with the same first words; others score ``backoff`` times what
+    the n-gram without the first word does."""
+    if order == 1:
+        total = counts.agg(F.sum("n").alias("total"))
+        return counts.crossJoin(F.broadcast(total)).select("gram", F.log(F.col("n") / F.col("total")).alias("score"))  # one row
+    before, after = F.shiftrightunsigned("gram", _BITS), F.col("gram").bitwiseAND(F.lit((1 << _BITS) - 1))
+    contexts = counts.groupBy(before.alias("before")).agg(F.sum("n").alias("n_before"))
+    shorter = gram_scores(counts.groupBy(after.alias("gram")).agg(F.sum("n").alias("n")), order - 1, least_seen, backoff)
+    # Stored, these tables of words have a known size, by which Spark chooses how to join them.
+    contexts, shorter = kept_once(contexts, "first_words"), kept_once(shorter.toDF("after", "shorter"), "word_scores")
+    joined = counts.withColumns({"before": before, "after": after}).join(contexts, "before").join(shorter, "after")
+    own = F.log(F.col("n") / F.col("n_before"))
+    return joined.select("gram", F.when(F.col("n") >= least_seen, own).otherwise(F.col("shorter") + float(np.log(backoff))).alias("score"))
 
 
 def scored_documents(docs: DataFrame, order: int = ORDER, **settings) -> DataFrame:
     """``(doc_id, n_words, score)``: each document's words and their mean log
     score under the counts of all documents.  Without words the score is NULL;
     rows that share an id, or have none, are scored together."""
-    scores = gram_scores(kept_once(gram_counts(docs, order), "gram_counts"), order, **settings)
+    grams = document_grams(docs, frequent_words(docs), order)
+    counts = kept_once(grams.where(F.col("gram") != _NO_GRAM).groupBy("gram").agg(F.count(F.lit(1)).alias("n")), "gram_counts")
+    scores = gram_scores(counts, order, **settings)
     known = F.count_if(F.col("gram") != _NO_GRAM)
-    sums = document_grams(docs, order).join(scores, "gram", "left").groupBy("doc_id").agg(known.alias("n_words"), F.sum("score").alias("total"))
+    sums = grams.join(scores, "gram", "left").groupBy("doc_id").agg(known.alias("n_words"), F.sum("score").alias("total"))
     return sums.select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("total") / F.col("n_words")).alias("score"))

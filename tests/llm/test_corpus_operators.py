@@ -200,7 +200,7 @@ def test_shards_move_only_to_the_new_one(spark):
     assert all(r["grown_shard"] in (r["shard"], 3) for r in rows) and abs(sum(r["grown_shard"] == 3 for r in rows) / 4003 - 0.2) < 0.04
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
+@pytest.mark.parametrize("order", [1, 2])
 def test_backoff_equals_a_plain_model(spark, docs, order):
     texts = [(r["doc_id"], (r["text"] or "").encode().split()) for r in docs.collect()]
     padded = [(i, tuple(["<"] * (order - 1) + t), len(t)) for i, t in texts]
