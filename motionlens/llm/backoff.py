@@ -5,13 +5,12 @@ Counting those rows gives the n-gram table, from which the tables of all
 shorter n-grams follow; each n-gram's backed-off score is worked out once and
 joined back to the rows, which are then summed per document.
 
-Every word counts as itself.  Frequent words have short numbers, which keeps
-the rows small when they are shuffled; all others are numbered by their hash.
+Every word counts as itself: words are numbered by their hash, so no list of
+them is gathered and the tables grow with the corpus.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,69 +25,31 @@ ORDER = 2
 BACKOFF = 0.4
 # N-grams seen less often are not trusted: their words are scored by the shorter n-gram.
 LEAST_SEEN = 2
-# Most frequent words that get short numbers; this changes the size of the rows, not the scores.
-NUMBERED = 60_000
-LONGEST_NUMBERED = 64
 _BITS = 32
 _START, _FIRST = 0, 1
 _NO_GRAM = -1
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``(word, n)`` over the whole texts; words are counted per batch first."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: Counter[bytes] = Counter()
-            for text in batch.column(0):
-                found.update((text.as_py() or b"").split())
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], names=["word", "n"])
-
-    parts = docs.select(F.col("text").cast("binary")).mapInArrow(count, "word binary, n long")
-    return parts.groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def frequent_words(docs: DataFrame, size: int = NUMBERED) -> list[bytes]:
-    """The most frequent words of up to ``LONGEST_NUMBERED`` bytes, seen twice at
-    least: as many whole classes of nearly equal frequency as hold ``size``
-    words or fewer.  Only a count for each class and these words reach the
-    driver."""
-    words = word_counts(docs).where((F.col("n") > 1) & (F.octet_length("word") <= LONGEST_NUMBERED))
-    words = kept_once(words.select("word", F.floor(F.log2("n") * 32).alias("class")), "word_classes")
-    least, room = None, size
-    for row in sorted(words.groupBy("class").count().collect(), reverse=True):
-        room -= row["count"]
-        if room < 0:
-            break
-        least = row["class"]
-    found = words.where(F.col("class") >= least).select("word").collect() if least is not None else []
-    return sorted(bytes(r[0]) for r in found)
-
-
-def document_grams(docs: DataFrame, frequent: list[bytes], order: int = ORDER) -> DataFrame:
+def document_grams(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """One row ``(doc_id, gram)`` per word: the one or two words ending there,
-    32 bits each, with a start mark before the text.  Words that are not among
-    the ``frequent`` ones are numbered by their hash; two of them share a
-    number with a chance of one in four billion.  Every document has one more
-    row without an n-gram, so that those without words are kept."""
+    32 bits each, with a start mark before the text.  Two words share a number
+    with a chance of one in four billion.  A document without words has one
+    row without an n-gram."""
     if order not in (1, 2):
         raise ValueError("n-grams of one or two words are supported")
-    first_hash = len(frequent) + _FIRST
-    hashes = (1 << _BITS) - 1 - first_hash  # the largest number is left out, so no n-gram equals _NO_GRAM
-    known = docs.sparkSession.sparkContext.broadcast({w: i for i, w in enumerate(frequent, _FIRST)})
+    numbers = (1 << _BITS) - 1 - _FIRST  # the largest is left out, so no n-gram equals _NO_GRAM
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = known.value
-        number = lambda w: ids.get(w) or first_hash + xxhash.xxh64_intdigest(w) % hashes
         for batch in batches:
             for low in range(0, batch.num_rows, 256):
                 part, grams = batch.slice(low, 256), []
                 for text in part.column(1):
                     own = (text.as_py() or b"").split()
                     codes = np.full(len(own) + order - 1, _START, np.int64)
-                    codes[order - 1 :] = np.fromiter(map(number, own), np.int64, len(own))
-                    gram = np.full(len(own) + 1, _NO_GRAM, np.int64)
-                    gram[:-1] = sum(codes[k : k + len(own)] << _BITS * (order - 1 - k) for k in range(order))
+                    hashes = np.fromiter(map(xxhash.xxh64_intdigest, own), np.uint64, len(own))
+                    codes[order - 1 :] = hashes % numbers + _FIRST
+                    gram = codes if order == 1 else codes[:-1] << _BITS | codes[1:]
+                    gram = gram if own else np.array([_NO_GRAM])
                     grams.append(gram)
                 rows = pa.array(np.repeat(np.arange(len(grams)), [len(g) for g in grams]))
                 yield pa.RecordBatch.from_arrays([part.column(0).take(rows), pa.array(np.concatenate(grams))], names=["doc_id", "gram"])
@@ -107,19 +68,19 @@ def gram_scores(counts: DataFrame, order: int = ORDER, least_seen: int = LEAST_S
         return counts.crossJoin(F.broadcast(total)).select("gram", F.log(F.col("n") / F.col("total")).alias("score"))  # one row
     before, after = F.shiftrightunsigned("gram", _BITS), F.col("gram").bitwiseAND(F.lit((1 << _BITS) - 1))
     contexts = counts.groupBy(before.alias("before")).agg(F.sum("n").alias("n_before"))
-    shorter = gram_scores(counts.groupBy(after.alias("gram")).agg(F.sum("n").alias("n")), order - 1, least_seen, backoff)
-    # Stored, these tables of words have a known size, by which Spark chooses how to join them.
-    contexts, shorter = kept_once(contexts, "first_words"), kept_once(shorter.toDF("after", "shorter"), "word_scores")
-    joined = counts.withColumns({"before": before, "after": after}).join(contexts, "before").join(shorter, "after")
-    own = F.log(F.col("n") / F.col("n_before"))
-    return joined.select("gram", F.when(F.col("n") >= least_seen, own).otherwise(F.col("shorter") + float(np.log(backoff))).alias("score"))
+    words = gram_scores(counts.groupBy(after.alias("gram")).agg(F.sum("n").alias("n")), 1).toDF("after", "shorter")
+    trusted = counts.where(F.col("n") >= least_seen).withColumn("before", before).join(contexts, "before")
+    others = counts.where(F.col("n") < least_seen).withColumn("after", after).join(words, "after")
+    return trusted.select("gram", F.log(F.col("n") / F.col("n_before")).alias("score")).union(
+        others.select("gram", F.col("shorter") + float(np.log(backoff)))
+    )
 
 
 def scored_documents(docs: DataFrame, order: int = ORDER, **settings) -> DataFrame:
     """``(doc_id, n_words, score)``: each document's words and their mean log
     score under the counts of all documents.  Without words the score is NULL;
     rows that share an id, or have none, are scored together."""
-    grams = document_grams(docs, frequent_words(docs), order)
+    grams = document_grams(docs, order)
     counts = kept_once(grams.where(F.col("gram") != _NO_GRAM).groupBy("gram").agg(F.count(F.lit(1)).alias("n")), "gram_counts")
     scores = gram_scores(counts, order, **settings)
     known = F.count_if(F.col("gram") != _NO_GRAM)
