@@ -3,7 +3,9 @@
 Every word of a document becomes one row holding the n-gram that ends there.
 Counting those rows gives the n-gram table, from which the tables of all
 shorter n-grams follow; each n-gram's backed-off score is worked out once and
-joined back to the rows, which are then summed per document.
+joined back to the rows, which are then summed per document.  That last join
+takes the n-grams in several parts by their hash, so that the rows of one part
+at a time lie on the executors' disks.
 
 Every word counts as itself: words are numbered by their hash, so no list of
 them is gathered and the tables grow with the corpus.
@@ -12,6 +14,7 @@ them is gathered and the tables grow with the corpus.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +28,19 @@ ORDER = 2
 BACKOFF = 0.4
 # N-grams seen less often are not trusted: their words are scored by the shorter n-gram.
 LEAST_SEEN = 2
+# Parts of the n-grams that are joined one after another; each reads the texts again.
+PARTS = 3
 _BITS = 32
 _START, _FIRST = 0, 1
 _NO_GRAM = -1
 
 
-def document_grams(docs: DataFrame, order: int = ORDER) -> DataFrame:
+def document_grams(docs: DataFrame, order: int = ORDER, part: int = 0, parts: int = 1) -> DataFrame:
     """One row ``(doc_id, gram)`` per word: the one or two words ending there,
     32 bits each, with a start mark before the text.  Two words share a number
     with a chance of one in four billion.  A document without words has one
-    row without an n-gram."""
+    row without an n-gram.  Of ``parts`` parts of all n-grams only ``part`` is
+    returned: those whose number leaves it when divided by ``parts``."""
     if order not in (1, 2):
         raise ValueError("n-grams of one or two words are supported")
     numbers = (1 << _BITS) - 1 - _FIRST  # the largest is left out, so no n-gram equals _NO_GRAM
@@ -42,47 +48,60 @@ def document_grams(docs: DataFrame, order: int = ORDER) -> DataFrame:
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, batch.num_rows, 256):
-                part, grams = batch.slice(low, 256), []
-                for text in part.column(1):
+                rows, grams = batch.slice(low, 256), []
+                for text in rows.column(1):
                     own = (text.as_py() or b"").split()
                     codes = np.full(len(own) + order - 1, _START, np.int64)
                     hashes = np.fromiter(map(xxhash.xxh64_intdigest, own), np.uint64, len(own))
                     codes[order - 1 :] = hashes % numbers + _FIRST
                     gram = codes if order == 1 else codes[:-1] << _BITS | codes[1:]
                     gram = gram if own else np.array([_NO_GRAM])
-                    grams.append(gram)
-                rows = pa.array(np.repeat(np.arange(len(grams)), [len(g) for g in grams]))
-                yield pa.RecordBatch.from_arrays([part.column(0).take(rows), pa.array(np.concatenate(grams))], names=["doc_id", "gram"])
+                    grams.append(gram[gram % parts == part] if parts > 1 else gram)
+                of_row = pa.array(np.repeat(np.arange(len(grams)), [len(g) for g in grams]))
+                yield pa.RecordBatch.from_arrays([rows.column(0).take(of_row), pa.array(np.concatenate(grams))], names=["doc_id", "gram"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(explode, f"doc_id {id_type}, gram long")
 
 
-def gram_scores(counts: DataFrame, order: int = ORDER, least_seen: int = LEAST_SEEN, backoff: float = BACKOFF) -> DataFrame:
+def word_scores(counts: DataFrame) -> DataFrame:
+    """``(gram, score)`` of single words from ``(gram, n)``: the natural log of
+    each word's share."""
+    total = counts.agg(F.sum("n").alias("total"))
+    return counts.crossJoin(F.broadcast(total)).select("gram", F.log(F.col("n") / F.col("total")).alias("score"))  # one row
+
+
+def gram_scores(
+    counts: DataFrame, order: int = ORDER, least_seen: int = LEAST_SEEN, backoff: float = BACKOFF, part: int = 0, parts: int = 1
+) -> DataFrame:
     """``(gram, score)``: the natural log of each n-gram's backed-off score,
     from ``(gram, n)``.  An n-gram seen ``least_seen`` times scores its share
     among those with the same first words; others score ``backoff`` times what
-    the n-gram without the first word does."""
+    the n-gram without the first word does.  ``part`` and ``parts`` choose
+    n-grams as in ``document_grams``; counts are always those of all."""
+    chosen = F.pmod("gram", F.lit(parts)) == part
     if order == 1:
-        total = counts.agg(F.sum("n").alias("total"))
-        return counts.crossJoin(F.broadcast(total)).select("gram", F.log(F.col("n") / F.col("total")).alias("score"))  # one row
+        return word_scores(counts).where(chosen)
     before, after = F.shiftrightunsigned("gram", _BITS), F.col("gram").bitwiseAND(F.lit((1 << _BITS) - 1))
     contexts = counts.groupBy(before.alias("before")).agg(F.sum("n").alias("n_before"))
-    words = gram_scores(counts.groupBy(after.alias("gram")).agg(F.sum("n").alias("n")), 1).toDF("after", "shorter")
-    trusted = counts.where(F.col("n") >= least_seen).withColumn("before", before).join(contexts, "before")
-    others = counts.where(F.col("n") < least_seen).withColumn("after", after).join(words, "after")
+    words = word_scores(counts.groupBy(after.alias("gram")).agg(F.sum("n").alias("n"))).toDF("word", "shorter")
+    trusted = counts.where(chosen & (F.col("n") >= least_seen)).join(contexts, before == F.col("before"))
+    others = counts.where(chosen & (F.col("n") < least_seen)).select("gram").join(words, after == F.col("word"))
     return trusted.select("gram", F.log(F.col("n") / F.col("n_before")).alias("score")).union(
         others.select("gram", F.col("shorter") + float(np.log(backoff)))
     )
 
 
-def scored_documents(docs: DataFrame, order: int = ORDER, **settings) -> DataFrame:
+def scored_documents(docs: DataFrame, order: int = ORDER, parts: int = PARTS, **settings) -> DataFrame:
     """``(doc_id, n_words, score)``: each document's words and their mean log
     score under the counts of all documents.  Without words the score is NULL;
     rows that share an id, or have none, are scored together."""
-    grams = document_grams(docs, order)
-    counts = kept_once(grams.where(F.col("gram") != _NO_GRAM).groupBy("gram").agg(F.count(F.lit(1)).alias("n")), "gram_counts")
-    scores = gram_scores(counts, order, **settings)
-    known = F.count_if(F.col("gram") != _NO_GRAM)
-    sums = grams.join(scores, "gram", "left").groupBy("doc_id").agg(known.alias("n_words"), F.sum("score").alias("total"))
-    return sums.select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("total") / F.col("n_words")).alias("score"))
+    grams = document_grams(docs, order).where(F.col("gram") != _NO_GRAM)
+    counts = kept_once(grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n")), "gram_counts")
+    known, sums = F.count_if(F.col("gram") != _NO_GRAM), []
+    for part in range(parts):
+        scores = gram_scores(counts, order, part=part, parts=parts, **settings)
+        rows = document_grams(docs, order, part, parts).join(scores, "gram", "left")
+        sums.append(kept_once(rows.groupBy("doc_id").agg(known.alias("n_words"), F.sum("score").alias("total")), "gram_sums"))
+    whole = reduce(DataFrame.union, sums).groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("total"))
+    return whole.select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("total") / F.col("n_words")).alias("score"))

@@ -10,6 +10,7 @@ from motionlens.sources.tables import stored
 
 # A word is a run of characters other than space, tab, line feed, vertical tab, form feed and carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def unused(df: DataFrame, *names: str) -> list[str]:
@@ -27,8 +28,15 @@ def unused(df: DataFrame, *names: str) -> list[str]:
 
 def kept_once(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to a new folder in the session's shared folder and
-    read back, so later passes and lost executors re-read it."""
-    return stored(df, f"{run_folder(df.sparkSession, name)}/rows")
+    read back, so later passes and lost executors re-read it.  Executors drop
+    the shuffle files behind it once it stands."""
+    conf = df.sparkSession.conf
+    before = conf.get(_FREE_SHUFFLES, "false")
+    conf.set(_FREE_SHUFFLES, "true")
+    try:
+        return stored(df, f"{run_folder(df.sparkSession, name)}/rows")
+    finally:
+        conf.set(_FREE_SHUFFLES, before)
 
 
 def n_words(text: str | Column) -> Column:
