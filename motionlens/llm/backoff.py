@@ -15,11 +15,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motionlens.llm.frames import kept_once
@@ -71,22 +72,36 @@ def word_scores(counts: DataFrame) -> DataFrame:
     return counts.crossJoin(F.broadcast(total)).select("gram", F.log(F.col("n") / F.col("total")).alias("score"))  # one row
 
 
-def gram_scores(
-    counts: DataFrame, order: int = ORDER, least_seen: int = LEAST_SEEN, backoff: float = BACKOFF, part: int = 0, parts: int = 1
-) -> DataFrame:
-    """``(gram, score)``: the natural log of each n-gram's backed-off score,
-    from ``(gram, n)``.  An n-gram seen ``least_seen`` times scores its share
-    among those with the same first words; others score ``backoff`` times what
-    the n-gram without the first word does.  ``part`` and ``parts`` choose
-    n-grams as in ``document_grams``; counts are always those of all."""
-    chosen = F.pmod("gram", F.lit(parts)) == part
-    if order == 1:
-        return word_scores(counts).where(chosen)
-    before, after = F.shiftrightunsigned("gram", _BITS), F.col("gram").bitwiseAND(F.lit((1 << _BITS) - 1))
-    contexts = counts.groupBy(before.alias("before")).agg(F.sum("n").alias("n_before"))
-    words = word_scores(counts.groupBy(after.alias("gram")).agg(F.sum("n").alias("n"))).toDF("word", "shorter")
-    trusted = counts.where(chosen & (F.col("n") >= least_seen)).join(contexts, before == F.col("before"))
-    others = counts.where(chosen & (F.col("n") < least_seen)).select("gram").join(words, after == F.col("word"))
+def halves(gram: str = "gram") -> tuple[Column, Column]:
+    """The numbers of a pair's first and second word."""
+    return F.shiftrightunsigned(gram, _BITS), F.col(gram).bitwiseAND(F.lit((1 << _BITS) - 1))
+
+
+class PairTables(NamedTuple):
+    """Counts of word pairs ``(gram, n)``, of their first words ``(before,
+    n_before)``, and the scores ``(word, shorter)`` of their second words."""
+
+    pairs: DataFrame
+    contexts: DataFrame
+    words: DataFrame
+
+
+def pair_tables(counts: DataFrame) -> PairTables:
+    """The tables that pairs are scored from, each written once."""
+    before, after = halves()
+    contexts = kept_once(counts.groupBy(before.alias("before")).agg(F.sum("n").alias("n_before")), "context_counts")
+    words = kept_once(counts.groupBy(after.alias("gram")).agg(F.sum("n").alias("n")), "word_counts")
+    return PairTables(counts, contexts, word_scores(words).toDF("word", "shorter"))
+
+
+def pair_scores(tables: PairTables, chosen: Column, least_seen: int = LEAST_SEEN, backoff: float = BACKOFF) -> DataFrame:
+    """``(gram, score)`` of the ``chosen`` pairs: the natural log of the
+    backed-off score.  A pair seen ``least_seen`` times scores its share among
+    those with the same first word; others score ``backoff`` times what their
+    second word does."""
+    pairs, (before, after) = tables.pairs.where(chosen), halves()
+    trusted = pairs.where(F.col("n") >= least_seen).join(tables.contexts, before == F.col("before"))
+    others = pairs.where(F.col("n") < least_seen).select("gram").join(tables.words, after == F.col("word"))
     return trusted.select("gram", F.log(F.col("n") / F.col("n_before")).alias("score")).union(
         others.select("gram", F.col("shorter") + float(np.log(backoff)))
     )
@@ -98,9 +113,11 @@ def scored_documents(docs: DataFrame, order: int = ORDER, parts: int = PARTS, **
     rows that share an id, or have none, are scored together."""
     grams = document_grams(docs, order).where(F.col("gram") != _NO_GRAM)
     counts = kept_once(grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n")), "gram_counts")
+    tables = pair_tables(counts) if order == 2 else None
     known, sums = F.count_if(F.col("gram") != _NO_GRAM), []
     for part in range(parts):
-        scores = gram_scores(counts, order, part=part, parts=parts, **settings)
+        chosen = F.pmod("gram", F.lit(parts)) == part
+        scores = pair_scores(tables, chosen, **settings) if tables else word_scores(counts).where(chosen)
         rows = document_grams(docs, order, part, parts).join(scores, "gram", "left")
         sums.append(kept_once(rows.groupBy("doc_id").agg(known.alias("n_words"), F.sum("score").alias("total")), "gram_sums"))
     whole = reduce(DataFrame.union, sums).groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("total"))
