@@ -13,6 +13,9 @@ from motionlens.schema import ERROR_TEXT
 # A pause longer than this between stored predictions ends an activity episode (ms).
 EPISODE_GAP_MS = 15_000
 
+# Predictions at most this far from one another in time vote on each other (ms).
+SMOOTHING_REACH_MS = 12_500
+
 
 def one_per_key(results: DataFrame) -> DataFrame:
     """One row per (user_id, timestamp), keeping the smallest prediction text
@@ -56,6 +59,27 @@ def activity_episodes(results: DataFrame, gap: int = EPISODE_GAP_MS, block_ms: i
     )
 
 
+def smoothed_predictions(results: DataFrame, reach: int = SMOOTHING_REACH_MS, block_ms: int = BLOCK_MS) -> DataFrame:
+    """Per (user, timestamp) the prediction and the text that prevails among
+    the user's predictions within ``reach`` of it.  On a tie the row's own text
+    stays if it is among the tied ones, else the smallest is taken.
+
+    Rows are handled per user and time block; those near an edge are copied to
+    the block beyond it as voters, so no user's history meets in one task.
+    """
+    block = lambda ts: F.floor(ts / F.lit(block_ms))
+    ts = F.col("timestamp")
+    copies = one_per_key(results).withColumn("_blk", F.explode_outer(F.sequence(block(ts - reach), block(ts + reach))))
+    around = Window.partitionBy("user_id", "_blk").orderBy("timestamp").rangeBetween(-reach, reach)
+    voted = copies.withColumns({"_texts": F.collect_list("prediction").over(around), "n_voters": F.count(F.lit(1)).over(around)})
+    ranks = F.transform(
+        F.array_distinct("_texts"),
+        lambda t: F.struct((-F.size(F.filter("_texts", lambda x: x == t))).alias("votes"), (t != F.col("prediction")).alias("other"), t.alias("text")),
+    )
+    own = voted.where(F.col("_blk").eqNullSafe(block(ts)))
+    return own.select("user_id", "timestamp", "prediction", F.array_min(ranks)["text"].alias("smoothed"), "n_voters")
+
+
 def result_table_profile(results: DataFrame) -> DataFrame:
     """Per user: rows, exact repeats, conflicting pairs, error texts and the
     time range; three partial aggregates, no per-user buffering."""

@@ -29,6 +29,11 @@ def activity_episodes(spark: SparkSession, root: str) -> DataFrame:
     return res.activity_episodes(_results(spark, root))
 
 
+def smooth_activity_results(spark: SparkSession, root: str) -> DataFrame:
+    """Stored predictions without flicker: the activity that prevails around each."""
+    return res.smoothed_predictions(_results(spark, root))
+
+
 def result_table_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per user: repeats, conflicts and error texts in the result table."""
     return res.result_table_profile(_results(spark, root))
