@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -22,29 +23,52 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from motionlens.llm.frames import kept_once
 
 ORDER = 2
 BACKOFF = 0.4
-# N-grams seen less often are not trusted: their words are scored by the shorter n-gram.
-LEAST_SEEN = 2
+# N-grams seen less often are scored by the shorter n-gram.  At 1, every n-gram that occurs counts by its own share.
+LEAST_SEEN = 1
 # Parts of the n-grams that are joined one after another; each reads the texts again.
 PARTS = 3
 _BITS = 32
 _START, _FIRST = 0, 1
-_NO_GRAM = -1
+_NO_GRAM, _NO_WIDE_GRAM = -1, b""
+
+
+def _wide(order: int) -> bool:
+    """Whether n-grams of ``order`` words are kept as bytes, not as one number."""
+    return order * _BITS > 64
+
+
+def has_gram(order: int) -> Column:
+    """Whether a row of ``document_grams`` stands for a word."""
+    return F.col("gram") != F.lit(_NO_WIDE_GRAM if _wide(order) else _NO_GRAM)
+
+
+def in_part(order: int, part: int, parts: int) -> Column:
+    """Whether an n-gram belongs to ``part`` of ``parts``."""
+    return F.pmod(F.xxhash64("gram") if _wide(order) else F.col("gram"), F.lit(parts)) == part
+
+
+def _wide_grams(codes: np.ndarray, order: int) -> list[bytes]:
+    """The bytes of each run of ``order`` words."""
+    packed, size = codes.astype(">u4").tobytes(), _BITS // 8
+    return [packed[k : k + order * size] for k in range(0, len(packed) - (order - 1) * size, size)]
 
 
 def document_grams(docs: DataFrame, order: int = ORDER, part: int = 0, parts: int = 1) -> DataFrame:
-    """One row ``(doc_id, gram)`` per word: the one or two words ending there,
-    32 bits each, with a start mark before the text.  Two words share a number
-    with a chance of one in four billion.  A document without words has one
-    row without an n-gram.  Of ``parts`` parts of all n-grams only ``part`` is
-    returned: those whose number leaves it when divided by ``parts``."""
-    if order not in (1, 2):
-        raise ValueError("n-grams of one or two words are supported")
+    """One row ``(doc_id, gram)`` per word: the ``order`` words ending there,
+    32 bits each, with start marks before the text.  Up to two words make one
+    number, more are kept as bytes.  Two words share a number with a chance of
+    one in four billion.  A document without words has one row without an
+    n-gram.  Of ``parts`` parts of all n-grams only ``part`` is returned."""
+    if order < 1:
+        raise ValueError("n-grams have one word or more")
     numbers = (1 << _BITS) - 1 - _FIRST  # the largest is left out, so no n-gram equals _NO_GRAM
+    wide = _wide(order)
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,14 +79,19 @@ def document_grams(docs: DataFrame, order: int = ORDER, part: int = 0, parts: in
                     codes = np.full(len(own) + order - 1, _START, np.int64)
                     hashes = np.fromiter(map(xxhash.xxh64_intdigest, own), np.uint64, len(own))
                     codes[order - 1 :] = hashes % numbers + _FIRST
+                    if wide:
+                        grams.append(_wide_grams(codes, order) if own else [_NO_WIDE_GRAM])
+                        continue
                     gram = codes if order == 1 else codes[:-1] << _BITS | codes[1:]
                     gram = gram if own else np.array([_NO_GRAM])
                     grams.append(gram[gram % parts == part] if parts > 1 else gram)
                 of_row = pa.array(np.repeat(np.arange(len(grams)), [len(g) for g in grams]))
-                yield pa.RecordBatch.from_arrays([rows.column(0).take(of_row), pa.array(np.concatenate(grams))], names=["doc_id", "gram"])
+                found = pa.array(chain.from_iterable(grams), pa.binary()) if wide else pa.array(np.concatenate(grams))
+                yield pa.RecordBatch.from_arrays([rows.column(0).take(of_row), found], names=["doc_id", "gram"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(explode, f"doc_id {id_type}, gram long")
+    found = docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(explode, f"doc_id {id_type}, gram {'binary' if wide else 'long'}")
+    return found.where(in_part(order, part, parts)) if wide and parts > 1 else found
 
 
 def word_scores(counts: DataFrame) -> DataFrame:
@@ -72,52 +101,61 @@ def word_scores(counts: DataFrame) -> DataFrame:
     return counts.crossJoin(F.broadcast(total)).select("gram", F.log(F.col("n") / F.col("total")).alias("score"))  # one row
 
 
-def halves(gram: str = "gram") -> tuple[Column, Column]:
-    """The numbers of a pair's first and second word."""
-    return F.shiftrightunsigned(gram, _BITS), F.col(gram).bitwiseAND(F.lit((1 << _BITS) - 1))
+def ends(counts: DataFrame, order: int) -> tuple[Column, Column]:
+    """The n-grams without their last and without their first word."""
+    if isinstance(counts.schema["gram"].dataType, BinaryType):
+        size = _BITS // 8
+        return F.substring("gram", 1, (order - 1) * size), F.substring("gram", 1 + size, (order - 1) * size)
+    return F.shiftrightunsigned("gram", _BITS), F.col("gram").bitwiseAND(F.lit((1 << _BITS) - 1))
 
 
-class PairTables(NamedTuple):
-    """Counts of word pairs ``(gram, n)``, of their first words ``(before,
-    n_before)``, and the scores ``(word, shorter)`` of their second words."""
+class GramTables(NamedTuple):
+    """Counts of n-grams ``(gram, n)``, of what stands before their last words
+    ``(before, n_before)``, and the scores ``(after, shorter)`` of the n-grams
+    without the first word, where some n-gram may need them."""
 
-    pairs: DataFrame
+    grams: DataFrame
     contexts: DataFrame
-    words: DataFrame
+    shorter: DataFrame | None
 
 
-def pair_tables(counts: DataFrame) -> PairTables:
-    """The tables that pairs are scored from, each written once."""
-    before, after = halves()
+def gram_tables(counts: DataFrame, order: int, least_seen: int = LEAST_SEEN, backoff: float = BACKOFF) -> GramTables:
+    """The tables that n-grams of two words or more are scored from, each
+    written once."""
+    before, after = ends(counts, order)
     contexts = kept_once(counts.groupBy(before.alias("before")).agg(F.sum("n").alias("n_before")), "context_counts")
-    words = kept_once(counts.groupBy(after.alias("gram")).agg(F.sum("n").alias("n")), "word_counts")
-    return PairTables(counts, contexts, word_scores(words).toDF("word", "shorter"))
-
-
-def pair_scores(tables: PairTables, chosen: Column, least_seen: int = LEAST_SEEN, backoff: float = BACKOFF) -> DataFrame:
-    """``(gram, score)`` of the ``chosen`` pairs: the natural log of the
-    backed-off score.  A pair seen ``least_seen`` times scores its share among
-    those with the same first word; others score ``backoff`` times what their
-    second word does."""
-    pairs, (before, after) = tables.pairs.where(chosen), halves()
-    trusted = pairs.where(F.col("n") >= least_seen).join(tables.contexts, before == F.col("before"))
-    others = pairs.where(F.col("n") < least_seen).select("gram").join(tables.words, after == F.col("word"))
-    return trusted.select("gram", F.log(F.col("n") / F.col("n_before")).alias("score")).union(
-        others.select("gram", F.col("shorter") + float(np.log(backoff)))
-    )
+    if least_seen <= 1:
+        return GramTables(counts, contexts, None)
+    fewer = kept_once(counts.groupBy(after.alias("gram")).agg(F.sum("n").alias("n")), "shorter_counts")
+    shorter = word_scores(fewer) if order == 2 else gram_scores(gram_tables(fewer, order - 1, least_seen, backoff), order - 1, F.lit(True), least_seen, backoff)
+    return GramTables(counts, contexts, shorter.toDF("after", "shorter"))
+
+
+def gram_scores(tables: GramTables, order: int, chosen: Column, least_seen: int = LEAST_SEEN, backoff: float = BACKOFF) -> DataFrame:
+    """``(gram, score)`` of the ``chosen`` n-grams: the natural log of the
+    backed-off score.  An n-gram seen ``least_seen`` times scores its share
+    among those with the same words before the last; others score ``backoff``
+    times what the n-gram without the first word does."""
+    grams, (before, after) = tables.grams.where(chosen), ends(tables.grams, order)
+    trusted = grams if tables.shorter is None else grams.where(F.col("n") >= least_seen)
+    trusted = trusted.join(tables.contexts, before == F.col("before")).select("gram", F.log(F.col("n") / F.col("n_before")).alias("score"))
+    if tables.shorter is None:
+        return trusted
+    others = grams.where(F.col("n") < least_seen).select("gram").join(tables.shorter, after == F.col("after"))
+    return trusted.union(others.select("gram", F.col("shorter") + float(np.log(backoff))))
 
 
 def scored_documents(docs: DataFrame, order: int = ORDER, parts: int = PARTS, **settings) -> DataFrame:
     """``(doc_id, n_words, score)``: each document's words and their mean log
     score under the counts of all documents.  Without words the score is NULL;
     rows that share an id, or have none, are scored together."""
-    grams = document_grams(docs, order).where(F.col("gram") != _NO_GRAM)
+    grams = document_grams(docs, order).where(has_gram(order))
     counts = kept_once(grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n")), "gram_counts")
-    tables = pair_tables(counts) if order == 2 else None
-    known, sums = F.count_if(F.col("gram") != _NO_GRAM), []
+    tables = gram_tables(counts, order, **settings) if order > 1 else None
+    known, sums = F.count_if(has_gram(order)), []
     for part in range(parts):
-        chosen = F.pmod("gram", F.lit(parts)) == part
-        scores = pair_scores(tables, chosen, **settings) if tables else word_scores(counts).where(chosen)
+        chosen = in_part(order, part, parts)
+        scores = gram_scores(tables, order, chosen, **settings) if tables else word_scores(counts).where(chosen)
         rows = document_grams(docs, order, part, parts).join(scores, "gram", "left")
         sums.append(kept_once(rows.groupBy("doc_id").agg(known.alias("n_words"), F.sum("score").alias("total")), "gram_sums"))
     whole = reduce(DataFrame.union, sums).groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("total"))

@@ -200,8 +200,9 @@ def test_shards_move_only_to_the_new_one(spark):
     assert all(r["grown_shard"] in (r["shard"], 3) for r in rows) and abs(sum(r["grown_shard"] == 3 for r in rows) / 4003 - 0.2) < 0.04
 
 
-@pytest.mark.parametrize("order", [1, 2])
-def test_backoff_equals_a_plain_model(spark, docs, order):
+@pytest.mark.parametrize("order,settings", [(1, {}), (2, {}), (3, {}), (2, {"least_seen": 2}), (3, {"least_seen": 2})])
+def test_backoff_equals_a_plain_model(spark, docs, order, settings):
+    least = settings.get("least_seen", 1)  # what occurs at all counts by its own share
     texts = [(r["doc_id"], (r["text"] or "").encode().split()) for r in docs.collect()]
     padded = [(i, tuple(["<"] * (order - 1) + t), len(t)) for i, t in texts]
     grams = [(i, t[k : k + order]) for i, t, n in padded for k in range(n)]
@@ -210,12 +211,12 @@ def test_backoff_equals_a_plain_model(spark, docs, order):
     for table, totals in zip(tables, before):
         for g, n in table.items():
             totals[g[:-1]] += n
-    score = lambda g: tables[len(g) - 1][g] / before[len(g) - 1][g[:-1]] if len(g) == 1 or tables[len(g) - 1][g] > 1 else 0.4 * score(g[1:])
+    score = lambda g: tables[len(g) - 1][g] / before[len(g) - 1][g[:-1]] if len(g) == 1 or tables[len(g) - 1][g] >= least else 0.4 * score(g[1:])
     sums, words = Counter(), Counter()
     for i, g in grams:
         sums[i] += math.log(score(g))
         words[i] += 1
-    found = {r["doc_id"]: (r["n_words"], r["score"]) for r in backoff.scored_documents(docs, order).collect()}
+    found = {r["doc_id"]: (r["n_words"], r["score"]) for r in backoff.scored_documents(docs, order, **settings).collect()}
     assert found.keys() == {i for i, _ in texts}
     for i, (n, value) in found.items():
         assert n == words[i] and value == (pytest.approx(sums[i] / n) if n else None)
