@@ -2,7 +2,8 @@
 
 Each decision between two families, or two languages of one family, is a
 linear support vector machine over a text's byte trigrams; the class that wins
-most of its duels is predicted.
+most of its duels is predicted.  Some class always wins, so whether a text is in
+the language at all is told by how common its trigrams are there.
 """
 
 from __future__ import annotations
@@ -10,13 +11,14 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motionlens.llm.frames import record_key, uniform, unused
+from motionlens.llm.frames import record_key, uniform
 
 # Related languages by family; a language that is not listed is a family of its own.
 FAMILIES = {
@@ -100,22 +102,67 @@ class Duels:
         return self.names[best], float(1 / (1 + np.exp(np.clip(-2 * closest[best], -500, 500))))
 
 
+class Profile(NamedTuple):
+    """How common each trigram is in a language, as natural logs; their spread
+    within its texts; and the least mean that a long text of it has."""
+
+    logs: np.ndarray
+    spread: float
+    floor: float
+
+    def fits(self, grams: np.ndarray) -> bool:
+        """Whether a text can be in the language.  The mean over few trigrams
+        varies more, so short texts may lie further below."""
+        return bool(self.logs[grams].mean() + 3 * self.spread / np.sqrt(len(grams)) >= self.floor)
+
+
+def _shares(rows: Sequence[tuple[np.ndarray, np.ndarray]], new: float = 0.01) -> np.ndarray:
+    """The share of each trigram in texts; ``new`` of all is left to unseen ones."""
+    total = np.zeros(BUCKETS)
+    for grams, parts in rows:
+        total[grams] += parts
+    return (1 - new) * total / max(total.sum(), 1e-9) + new / BUCKETS
+
+
+def fit_profile(rows: Sequence[tuple[np.ndarray, np.ndarray]], folds: int = 5) -> Profile:
+    """Learns a profile from a language's texts.  Each fold of them is measured
+    by the others; the floor lies twice as far below the middle as the lowest
+    hundredth of these texts.  A single text gives no floor."""
+    rows, fits = [row for row in rows if len(row[0])], []
+    for fold in range(min(folds, len(rows)) if len(rows) > 1 else 0):
+        logs = np.log(_shares([row for i, row in enumerate(rows) if i % folds != fold]))
+        fits += [float(logs[grams] @ parts) / 100 for grams, parts in rows[fold::folds]]
+    shares = _shares(rows)
+    logs = np.log(shares)
+    spread = float(np.sqrt(shares @ (logs - shares @ logs) ** 2))
+    return Profile(logs, spread, 2 * float(np.quantile(fits, 0.01)) - float(np.median(fits)) if fits else -np.inf)
+
+
 class LanguageModel:
-    """Duels between families and, for each family, between its languages."""
+    """Duels between families and, for each family, between its languages,
+    with a profile of every language."""
 
-    def __init__(self, families: Duels | None, languages: Mapping[str, Duels]):
-        self.families, self.languages = families, dict(languages)
+    def __init__(self, families: Duels | None, languages: Mapping[str, Duels], profiles: Mapping[str, Profile]):
+        self.families, self.languages, self.profiles = families, dict(languages), dict(profiles)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language of a text and its score; ``und`` and 0 for a NULL text,
         one without letters, or a model that has learned no language."""
-        grams = trigrams(text or "")
+        return self._told(trigrams(text or ""))
+
+    def _told(self, grams: np.ndarray) -> tuple[str, float]:
         if not len(grams) or self.families is None:
             return UNKNOWN, 0.0
         family, sure = self.families.winner(grams)
         language, within = self.languages[family].winner(grams)
         return language, sure * within
 
+    def knows(self, text: str | None) -> bool:
+        """Whether a text is in one of the learned languages."""
+        grams = trigrams(text or "")
+        language, _ = self._told(grams)
+        return language in self.profiles and self.profiles[language].fits(grams)
+
 
 def _duels(rows: pd.DataFrame, column: str, names: Sequence[str]) -> Duels:
     pairs = {}
@@ -136,7 +183,7 @@ def fit_languages(labelled: DataFrame, families: Mapping[str, Sequence[str]] = F
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
-        return LanguageModel(None, {})
+        return LanguageModel(None, {}, {})
     family_of = {c: name for name, members in families.items() for c in members}
     share, family = F.lit(0.0), F.col("lang")
     for lang, n in counts.items():
@@ -147,8 +194,9 @@ def fit_languages(labelled: DataFrame, families: Mapping[str, Sequence[str]] = F
     sample = sample.sort_values(["lang", "grams"], key=lambda c: c if c.name == "lang" else c.map(lambda x: x.tobytes()), ignore_index=True)
     members = {name: sorted(langs.unique()) for name, langs in sample.groupby("family")["lang"]}
     if not members:
-        return LanguageModel(None, {})
-    return LanguageModel(_duels(sample, "family", sorted(members)), {f: _duels(sample, "lang", m) for f, m in members.items()})
+        return LanguageModel(None, {}, {})
+    profiles = {lang: fit_profile(list(zip(own["grams"], own["parts"]))) for lang, own in sample.groupby("lang")}
+    return LanguageModel(_duels(sample, "family", sorted(members)), {f: _duels(sample, "lang", m) for f, m in members.items()}, profiles)
 
 
 def predicted(text: Column, model: LanguageModel) -> Column:
@@ -175,10 +223,14 @@ def identified(docs: DataFrame, **settings) -> DataFrame:
     return rows.select("doc_id", "held_out", "found.lang_pred", "found.score")
 
 
-def known_language(docs: DataFrame, least: float = 0.25, **settings) -> DataFrame:
-    """The rows of ``docs`` in a language that can be told, with all their
-    columns: those with letters and a score of ``least`` or more."""
+def known_language(docs: DataFrame, **settings) -> DataFrame:
+    """The rows of ``docs`` in a language that was learned, with all their
+    columns.  Texts without letters, in other languages or of random letters
+    are left out."""
     model = fit_languages(docs.where(~held_out(F.col("doc_id"))), **settings)
-    (found,) = unused(docs, "found")
-    rows = docs.withColumn(found, predicted(F.col("text"), model))
-    return rows.where((F.col(found)["lang_pred"] != UNKNOWN) & (F.col(found)["score"] >= least)).select(*docs.columns)
+
+    @F.pandas_udf("boolean")
+    def known(texts: pd.Series) -> pd.Series:
+        return texts.map(model.knows).astype(bool)
+
+    return docs.where(known(F.col("text")))

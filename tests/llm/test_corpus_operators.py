@@ -159,6 +159,17 @@ def test_language_of_held_out_texts(spark):
     assert {900, 901}.isdisjoint(r["doc_id"] for r in language.known_language(clashing(docs)).collect())
 
 
+def test_texts_in_languages_never_learned_are_left_out(spark):
+    # All texts are made up: prose of random syllables, and foreign or random letters that carry no label.
+    sounds = {"en": "the and ing tion with wh", "de": "der und ung sch keit pf", "fr": "les eau que oi ment eux", "es": "los ción ar mente ue ll"}
+    rnd = random.Random(8)
+    text = lambda parts, n: " ".join("".join(rnd.choices(parts, k=rnd.randint(1, 3))) for _ in range(n))
+    rows = [(i, text(sounds[lang].split(), rnd.choice((8, 40, 200))), lang, "s", 1) for i, lang in enumerate(list(sounds) * 80)]
+    foreign = [text("joki virt yö hän ssa kk".split(), 40), text("rzek pły ów nie cz ą".split(), 40), text("река под мост ами".split(), 40), text("bcdfghjklmnpqrstvwxz", 60)]
+    docs = spark.createDataFrame([*rows, *((1000 + i, t, None, "s", 1) for i, t in enumerate(foreign))], SCHEMA)
+    assert {r["doc_id"] for r in language.known_language(clashing(docs)).collect()} == {r[0] for r in rows}
+
+
 def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     points = np.random.default_rng(4).normal(size=(3000, 32)).astype(np.float32)
     points[5] = points[6]
