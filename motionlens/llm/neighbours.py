@@ -151,7 +151,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS, sample: in
     a row is no neighbour of its own id.  Vectors that are NULL, zero, or hold
     NULL or non-finite components take no part, nor do those of another size
     than most.  Repeated rows count once.  The stated queries meet all vectors
-    block by block, and only each block's best go on.
+    block by block, and only each block's best go on.  Queries that find fewer
+    than there are to find meet all vectors again, at any distance.
     """
     sizes = vectors.where("vec_id IS NOT NULL AND embedding IS NOT NULL").groupBy(F.size("embedding").alias("size")).count()
     common = sizes.orderBy(F.desc("count"), "size").first()
@@ -167,8 +168,17 @@ def nearest(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS, sample: in
     learned = np.array(learned.tolist() or [[1.0] * common["size"]], np.float64)
     codes = learn_codes(learned, math.sqrt(norm), k, **settings)
     stored = kept_once(_blocks(rows, codes, False), "vector_blocks")
-    asked = _blocks(rows.where(queries).repartition(math.ceil(n_queries / BLOCK)), codes, True).toDF("q_ids", "q_vectors", "q_codes")
-    found = stored.crossJoin(asked).mapInArrow(lambda b: _search(b, codes.radius, k), "query_id long, vec_id long, score double")
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = found.distinct().withColumn("rank", place).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+
+    def within(radius: int, asking: DataFrame, n_asking: int) -> DataFrame:
+        asked = _blocks(asking.repartition(math.ceil(n_asking / BLOCK)), codes, True).toDF("q_ids", "q_vectors", "q_codes")
+        found = stored.crossJoin(asked).mapInArrow(lambda b: _search(b, radius, k), "query_id long, vec_id long, score double")
+        place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return found.distinct().withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    near = kept_once(within(codes.radius, rows.where(queries), n_queries), "near_vectors")
+    served = near.groupBy("query_id").count().where(F.col("count") >= min(k, n - 1)).select("query_id")
+    short = rows.where(queries).join(served, F.col("vec_id") == F.col("query_id"), "left_anti")
+    n_short = short.count()
+    if not n_short:
+        return near
+    return near.join(served, "query_id", "left_semi").union(within(codes.projection.shape[1], short, n_short))

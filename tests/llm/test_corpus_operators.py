@@ -187,6 +187,16 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     assert hit >= 0.9 * 1500 and {r["query_id"] for r in found} == set(range(0, 3000, 20))
 
 
+def test_every_query_finds_as_many_neighbours_as_there_are(spark):
+    rnd = np.random.default_rng(6)
+    points = rnd.normal(size=(600, 32)) * 0.2 + 1
+    points[:5] = -3 * rnd.random((5, 32))  # far from all others
+    for some in (points, points[:15]):
+        frame = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(some)], "vec_id long, embedding array<float>")
+        found = Counter(r["query_id"] for r in neighbours.nearest(frame, F.lit(True)).collect())
+        assert found == {i: min(20, len(some) - 1) for i in range(len(some))}
+
+
 def test_url_rules_and_aliases(spark):
     link = '<link rel="canonical" href="{}">'
     pages = [
