@@ -71,32 +71,33 @@ def _linked(url: Column, target: Column) -> Column:
     return F.when(target.contains("://"), target).when(target.startswith("/"), F.concat(root, target))
 
 
-def alias_links(pages: DataFrame) -> DataFrame:
-    """``(url, alias)`` edges: each URL with its canonical address, and with
-    the targets its page names in a canonical link or a refresh redirect."""
+def page_links(pages: DataFrame) -> DataFrame:
+    """``(url, target)``: each URL with itself and with the targets its page
+    names in a canonical link or a refresh redirect."""
     html, url = F.coalesce(F.col("html"), F.lit("")), F.col("url")
     tag = F.regexp_extract(html, r"(?i)<link\b[^>]*\brel=[\"']?canonical\b[^>]*>", 0)
     canonical = F.regexp_extract(tag, r"(?i)\bhref=[\"']?([^\"'\s>]+)", 1)
     refresh = F.regexp_extract(html, r"(?i)<meta\b[^>]*\bhttp-equiv=[\"']?refresh\b[^>]*\burl=[\"']?([^\"'\s>]+)", 1)
     named = pages.where(url.contains("://")).select("url", F.explode(F.array(url, _linked(url, canonical), _linked(url, refresh))).alias("target"))
-    named = kept_once(named.where("target IS NOT NULL").distinct(), "url_links")
-    return named.select("url", canonical_url(F.col("target")).alias("alias"))
+    return kept_once(named.where("target IS NOT NULL").distinct(), "url_links")
 
 
 def judged_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, default: str = ALLOW) -> DataFrame:
     """Every page with its host, path, longest fitting rule and verdict.
 
     A rule that fits a URL decides it.  Other URLs follow their aliases, the
-    connected URLs over redirects and canonical links: an alias that a rule
-    allows goes first, then one that a rule blocks, then ``default``.  NULL
+    connected URLs over redirects and canonical links, whether or not these
+    are pages themselves: an alias that a rule allows goes first, then one
+    that a rule blocks, then ``default``.  NULL
     URLs and URLs without ``://`` have an empty host, no rule and no alias,
     and get ``default``.  Repeated rows are judged alike.
     """
     url = F.col("url")
     rows = pages.select("page_id", "url", host_of(url).alias("host"), path_of(url).alias("path"))
     rows = rows.withColumn("found", longest_rule(F.col("host"), F.col("path"), rules))
-    groups = kept_once(connected_components(alias_links(pages)), "url_groups")
-    ruled = rows.where("found IS NOT NULL").select("url", "found.verdict").distinct()
+    links, target = page_links(pages), F.col("target")
+    groups = kept_once(connected_components(links.select("url", canonical_url(target).alias("alias"))), "url_groups")
+    ruled = links.select("url", longest_rule(host_of(target), path_of(target), rules)["verdict"].alias("verdict")).where("verdict IS NOT NULL").distinct()
     spread = (
         ruled.join(groups, ruled["url"] == groups["node"])
         .groupBy("component")

@@ -212,6 +212,14 @@ def test_url_rules_and_aliases(spark):
     assert {i: found[i]["verdict"] for i in (6, 7, 8, 9, 11, 12, 13)} == {6: "block", 7: "block", 8: "allow", 9: "allow", 11: "block", 12: "block", 13: "allow"}
 
 
+def test_url_rules_reach_pages_over_targets_that_are_no_pages(spark):
+    link = '<link rel="canonical" href="{}">'
+    pages = [(1, "http://a.org/x", link.format("https://b.net/fr/x")), (2, "http://a.org/y", ""), (3, "https://c.net/es/z", ""), (4, "http://d.org/z", link.format("https://c.net/es/z"))]
+    pages += [(5, "http://d.org/z", link.format("http://fine.com/z"))]
+    found = {r["page_id"]: r["verdict"] for r in urls.judged_urls(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {1: "block", 2: "allow", 3: "block", 4: "allow", 5: "allow"}
+
+
 def test_shards_move_only_to_the_new_one(spark):
     docs = spark.createDataFrame([(i, "x" * (i % 7), None, None, None) for i in range(4000)] + [(None, "a", None, None, None)] * 3, SCHEMA).repartition(5)
     rows = sharding.sharded(docs, weights=(1.0, 1.0, 2.0)).collect()
