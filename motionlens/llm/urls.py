@@ -65,10 +65,30 @@ def canonical_url(url: Column) -> Column:
     return F.concat(F.regexp_replace(host_of(url), r"^www\.", ""), path, F.when(F.length(query) > 1, query).otherwise(F.lit("")))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` parts carried out."""
+    parts = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+    up = lambda kept: F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+    step = lambda kept, part: F.when(part == "..", up(kept)).when(part == ".", kept).otherwise(F.concat(kept, F.array(part)))
+    return F.array_join(F.aggregate(parts, F.array().cast("array<string>"), step), "/")
+
+
 def _linked(url: Column, target: Column) -> Column:
-    """A link target as a full URL; NULL where there is none."""
-    root = F.concat(F.regexp_extract(url, "^.*?://", 0), host_of(url))
-    return F.when(target.contains("://"), target).when(target.startswith("/"), F.concat(root, target))
+    """A link target as a full URL, read from the page at ``url``; NULL where
+    there is none, for a place in the page itself, and for other schemes
+    without ``//``, such as ``mailto:``."""
+    scheme = F.regexp_extract(url, "^(.*?:)//", 1)
+    root = F.concat(scheme, F.lit("//"), host_of(url))
+    here = F.when(path_of(url) == "", "/").otherwise(path_of(url))
+    path, rest = F.regexp_extract(target, "^[^?#]*", 0), F.regexp_extract(target, "[?#].*$", 0)
+    rooted = F.when(path.startswith("/"), path).otherwise(F.concat(F.regexp_extract(here, "^.*/", 0), path))
+    return (
+        F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when(target.rlike("^([A-Za-z][A-Za-z0-9+.-]*:|#|$)"), None)
+        .when(target.startswith("//"), F.concat(scheme, target))
+        .when(target.startswith("?"), F.concat(root, here, target))
+        .otherwise(F.concat(root, _without_dots(rooted), rest))
+    )
 
 
 def page_links(pages: DataFrame) -> DataFrame:
@@ -77,7 +97,8 @@ def page_links(pages: DataFrame) -> DataFrame:
     html, url = F.coalesce(F.col("html"), F.lit("")), F.col("url")
     tag = F.regexp_extract(html, r"(?i)<link\b[^>]*\brel=[\"']?canonical\b[^>]*>", 0)
     canonical = F.regexp_extract(tag, r"(?i)\bhref=[\"']?([^\"'\s>]+)", 1)
-    refresh = F.regexp_extract(html, r"(?i)<meta\b[^>]*\bhttp-equiv=[\"']?refresh\b[^>]*\burl=[\"']?([^\"'\s>]+)", 1)
+    tag = F.regexp_extract(html, r"(?i)<meta\b(?=[^>]*\bhttp-equiv=[\"']?refresh\b)[^>]*>", 0)
+    refresh = F.regexp_extract(tag, r"(?i)\burl=[\"']?([^\"'\s>]+)", 1)
     named = pages.where(url.contains("://")).select("url", F.explode(F.array(url, _linked(url, canonical), _linked(url, refresh))).alias("target"))
     return kept_once(named.where("target IS NOT NULL").distinct(), "url_links")
 

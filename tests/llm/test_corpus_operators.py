@@ -220,6 +220,17 @@ def test_url_rules_reach_pages_over_targets_that_are_no_pages(spark):
     assert found == {1: "block", 2: "allow", 3: "block", 4: "allow", 5: "allow"}
 
 
+def test_link_targets_are_read_from_their_page(spark):
+    cases = {
+        "b.html": "http://a.org/p/q/b.html", "../b?x=1": "http://a.org/p/b?x=1", "./": "http://a.org/p/q/", "../../../b/..": "http://a.org/", "?id=3": "http://a.org/p/q/r?id=3",
+        "//b.net/c": "http://b.net/c", "/c": "http://a.org/c", "/go?to=http://b.net": "http://a.org/go?to=http://b.net", "https://b.net": "https://b.net",
+    }
+    refresh = '<meta content="0; url={}" http-equiv="refresh">'
+    pages = [("http://a.org/p/q/r?s", refresh.format(t)) for t in [*cases, "mailto:a@b.net", "#top"]] + [("http://bare.org", refresh.format("b"))]
+    found = {r["target"] for r in urls.page_links(spark.createDataFrame(pages, "url string, html string")).where("url <> target").collect()}
+    assert found == {*cases.values(), "http://bare.org/b"}
+
+
 def test_shards_move_only_to_the_new_one(spark):
     docs = spark.createDataFrame([(i, "x" * (i % 7), None, None, None) for i in range(4000)] + [(None, "a", None, None, None)] * 3, SCHEMA).repartition(5)
     rows = sharding.sharded(docs, weights=(1.0, 1.0, 2.0)).collect()
