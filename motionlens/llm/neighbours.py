@@ -84,15 +84,19 @@ def usable(vector: Column, size: int) -> Column:
 
 
 def _blocks(rows: DataFrame, codes: Codes, queries: bool, most: int = BLOCK) -> DataFrame:
-    """Rows ``(vec_id, embedding)`` packed into blocks of up to ``most``."""
+    """Rows ``(vec_id, embedding)`` packed into blocks of up to ``most``, each
+    without repeated rows, whose copies would take the places of others."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, batch.num_rows, most):
                 part = batch.slice(low, most)
+                ids = np.asarray(part.column(0), np.int64)
                 vectors = np.asarray(part.column(1).flatten(), np.float32).reshape(part.num_rows, -1)
-                code = codes.of(vectors.astype(np.float64), queries)
-                columns = [np.asarray(part.column(0), np.int64), vectors, code]
+                if len(np.unique(ids)) < len(ids):
+                    first = list({(i, v.tobytes()): row for row, (i, v) in enumerate(zip(ids.tolist(), vectors))}.values())
+                    ids, vectors = ids[first], vectors[first]
+                columns = [ids, vectors, codes.of(vectors.astype(np.float64), queries)]
                 yield pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in columns], names=["ids", "vectors", "codes"])
 
     return rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>")).mapInArrow(pack, "ids binary, vectors binary, codes binary")

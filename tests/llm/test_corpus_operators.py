@@ -197,6 +197,15 @@ def test_every_query_finds_as_many_neighbours_as_there_are(spark):
         assert found == {i: min(20, len(some) - 1) for i in range(len(some))}
 
 
+def test_copies_of_a_near_vector_leave_room_for_others(spark):
+    points = np.random.default_rng(7).normal(size=(60, 16)) + 2
+    points[1] = 9.0
+    rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(1, points[1].tolist())] * 40
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>").coalesce(1)
+    found = neighbours.nearest(frame, F.col("vec_id") == 0).collect()
+    assert len({r["vec_id"] for r in found}) == len(found) == 20
+
+
 def test_url_rules_and_aliases(spark):
     link = '<link rel="canonical" href="{}">'
     pages = [
