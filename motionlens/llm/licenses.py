@@ -1,13 +1,14 @@
 """Licence scan over a tree of files.
 
 A file's own notice, or the whole text of a licence file, is compared with
-licence templates by the cosine of sparse TF-IDF vectors.  Files without a
+notices and whole licence texts by the cosine of sparse TF-IDF vectors.  Files without a
 notice inherit from the licence file in the nearest directory above them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or any later version."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -37,14 +39,25 @@ LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([-._].*)?$"
 LEAST = 0.6
 
 
-def notice(path: Column, text: Column) -> Column:
-    """The lines of a text that belong to a notice; all of a licence file."""
-    marked = F.filter(F.split(text, "\n"), lambda line: _any_mark(F.lower(line)))
-    own = F.when(_any_mark(F.lower(text)), F.array_join(marked, "\n")).otherwise(F.lit(""))
-    return F.when(F.element_at(F.split(path, "/"), -1).rlike(LICENCE_FILE), text).otherwise(own)
+def full_templates() -> list[tuple[str, str]]:
+    """The notices and whole licence texts to compare with."""
+    texts = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in (files(__package__) / "licence_texts").iterdir() if f.name.endswith(".txt")]
+    return [*TEMPLATES, *sorted(texts)]
 
 
-def _any_mark(text: Column) -> Column:
+def notices(path: Column, text: Column) -> Column:
+    """What may state a text's licence, as an array: its marked lines,
+    and all of a licence file.  Empty without any."""
+    marked = lambda parts: F.array_join(F.filter(parts, lambda part: has_mark(part)), "\n")
+    whole = F.when(F.element_at(F.split(path, "/"), -1).rlike(LICENCE_FILE), text)
+    own = F.array(marked(F.split(text, "\n")))
+    found = F.concat(F.when(has_mark(text), own).otherwise(F.array().cast("array<string>")), F.array(whole))
+    return F.array_distinct(F.filter(found, lambda part: part != ""))
+
+
+def has_mark(text: Column) -> Column:
+    """Whether a text holds a word that notices have."""
+    text = F.lower(text)
     found = text.contains(MARKS[0])
     for mark in MARKS[1:]:
         found = found | text.contains(mark)
@@ -57,11 +70,12 @@ def term_weights(texts: DataFrame, key: str) -> DataFrame:
     return texts.select(key, terms.alias("term")).groupBy(key, "term").agg(F.count(F.lit(1)).alias("n"))
 
 
-def matched_notices(notices: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, least: float = LEAST) -> DataFrame:
+def matched_notices(notices: DataFrame, templates: Sequence[tuple[str, str]] | None = None, least: float = LEAST) -> DataFrame:
     """``(text, licence, similarity)`` for the notices whose cosine to some
     template is ``least`` or more; equal cosines go to the first name.  Term
     rarity is measured over the distinct notices and the templates."""
     spark: SparkSession = notices.sparkSession
+    templates = full_templates() if templates is None else templates
     known = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(templates)], "template int, licence string, text string")
     texts = kept_once(notices.select("text").distinct().select(F.xxhash64("text").alias("notice"), "text"), "notices")
     found, models = kept_once(term_weights(texts, "notice"), "notice_terms"), term_weights(known, "template")
@@ -86,8 +100,8 @@ def directory(path: Column) -> Column:
     return F.regexp_extract(path, "^(.*)/[^/]*$", 1)
 
 
-def licensed_files(files: DataFrame, **settings) -> DataFrame:
-    """One row per file of ``files`` (path, text): ``licence``, ``similarity``
+def licensed_files(tree: DataFrame, **settings) -> DataFrame:
+    """One row per file of ``tree`` (path, text): ``licence``, ``similarity``
     and ``source``, which is ``notice`` or ``inherited``; all NULL if there is
     neither a notice nor a licence file above.
 
@@ -97,9 +111,13 @@ def licensed_files(files: DataFrame, **settings) -> DataFrame:
     NULL or empty text has no notice, a NULL path no directory; repeated rows
     get the same answer.
     """
-    rows = kept_once(files.select("path", notice(F.col("path"), F.col("text")).alias("notice")), "file_notices")
-    matches = kept_once(matched_notices(rows.where("notice <> ''").select(F.col("notice").alias("text")), **settings), "matched_notices")
-    rows = rows.join(matches.withColumnRenamed("text", "notice"), "notice", "left").drop("notice")
+    rows = tree.select("path", notices(F.col("path"), F.col("text")).alias("notices"))
+    rows = kept_once(rows.withColumn("own", F.xxhash64("notices")), "file_notices")
+    stated = rows.select("own", F.explode("notices").alias("text"))
+    matches = stated.join(matched_notices(stated.select("text"), **settings), "text")
+    best = matches.groupBy("own").agg(F.min(F.struct((-F.col("similarity")).alias("order"), "licence")).alias("best"))
+    best = kept_once(best.select("own", "best.licence", (-F.col("best.order")).alias("similarity")), "matched_notices")
+    rows = rows.drop("notices").join(best, "own", "left").drop("own")
     rows = rows.withColumn("directory", directory(F.col("path")))
     speaks = F.element_at(F.split("path", "/"), -1).rlike(LICENCE_FILE) & F.col("licence").isNotNull()
     closest = F.min(F.struct((-F.col("similarity")).alias("order"), "licence")).alias("given")

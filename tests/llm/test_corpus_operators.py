@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -283,6 +284,14 @@ def test_licences_by_notice_and_nearest_directory(spark):
     }
 
 
+def test_whole_licence_files(spark):
+    folder = Path(licenses.__file__).parent / "licence_texts"
+    texts = {f.stem: f.read_text("utf-8").replace("<year> <copyright holders>", "2020 Some Body") for f in folder.glob("*.txt")}
+    files = [(f"{name}/LICENSE", text) for name, text in texts.items()] + [(f"{name}/a.py", "x = 1") for name in texts]
+    found = {r["path"]: r["licence"] for r in licenses.licensed_files(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found == {f"{name}/{file}": name for name in texts for file in ("LICENSE", "a.py")}
+
+
 def test_empty_tables_give_no_rows(spark, empty):
     files, pages = empty.select(F.col("source").alias("path"), "text"), empty.select(F.col("doc_id").alias("page_id"), F.col("text").alias("url"), F.col("text").alias("html"))
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
