@@ -1,12 +1,13 @@
 """Licence scan over a tree of files.
 
 A file's own notice, or the whole text of a licence file, is compared with
-notices and whole licence texts by the cosine of sparse TF-IDF vectors.  Files without a
+notices, whole licence texts and SPDX identifiers by the cosine of sparse TF-IDF vectors.  Files without a
 notice inherit from the licence file in the nearest directory above them.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from importlib.resources import files
 
@@ -39,18 +40,27 @@ LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([-._].*)?$"
 LEAST = 0.6
 
 
+_COMMENT = r"[ \t]*(?:#|//|/?\*|--|;|%)"
+_IDENTIFIER = r"(?i)SPDX-License-Identifier:[ \t(]*([A-Za-z0-9.+-]+)"
+
+
 def full_templates() -> list[tuple[str, str]]:
-    """The notices and whole licence texts to compare with."""
+    """The notices, whole licence texts and identifiers to compare with."""
     texts = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in (files(__package__) / "licence_texts").iterdir() if f.name.endswith(".txt")]
-    return [*TEMPLATES, *sorted(texts)]
+    names = sorted({name for name, _ in [*TEMPLATES, *texts] if name != "proprietary"})
+    return [*TEMPLATES, *sorted(texts), *((name, "spdx" + re.sub("[^a-z0-9]", "", name.lower())) for name in names)]
 
 
 def notices(path: Column, text: Column) -> Column:
-    """What may state a text's licence, as an array: its marked lines,
+    """What may state a text's licence, as an array: its marked lines, the
+    paragraphs or comment blocks around them, its SPDX identifier as one word,
     and all of a licence file.  Empty without any."""
     marked = lambda parts: F.array_join(F.filter(parts, lambda part: has_mark(part)), "\n")
+    parted = F.regexp_replace(text, rf"(?m)^({_COMMENT}.*)\n(?!{_COMMENT})", "$1\n\n")  # code right below a comment
+    name = F.regexp_replace(F.lower(F.regexp_extract(text, _IDENTIFIER, 1)), r"(-only|-or-later|\+)$", "")
+    identifier = F.when(name != "", F.concat(F.lit("spdx"), F.regexp_replace(name, "[^a-z0-9]", "")))
     whole = F.when(F.element_at(F.split(path, "/"), -1).rlike(LICENCE_FILE), text)
-    own = F.array(marked(F.split(text, "\n")))
+    own = F.array(marked(F.split(text, "\n")), marked(F.split(parted, r"\n[^\p{L}\p{N}\n]*(?=\n)")), identifier)
     found = F.concat(F.when(has_mark(text), own).otherwise(F.array().cast("array<string>")), F.array(whole))
     return F.array_distinct(F.filter(found, lambda part: part != ""))
 

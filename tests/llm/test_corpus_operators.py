@@ -284,12 +284,14 @@ def test_licences_by_notice_and_nearest_directory(spark):
     }
 
 
-def test_whole_licence_files(spark):
+def test_whole_licence_files_and_wrapped_notices(spark):
     folder = Path(licenses.__file__).parent / "licence_texts"
     texts = {f.stem: f.read_text("utf-8").replace("<year> <copyright holders>", "2020 Some Body") for f in folder.glob("*.txt")}
     files = [(f"{name}/LICENSE", text) for name, text in texts.items()] + [(f"{name}/a.py", "x = 1") for name in texts]
+    wrapped = "".join(f"# {line}\n" for line in texts["MIT"].splitlines()[2:])
+    files += [("s/mit.py", wrapped + "import os\nprint(os.name)\n" * 40), ("s/a.c", "// SPDX-License-Identifier: Apache-2.0\nint a;"), ("s/m.c", "/* SPDX-License-Identifier: MIT */\nint a;"), ("s/z.c", "// SPDX-License-Identifier: Zlib\nint a;")]
     found = {r["path"]: r["licence"] for r in licenses.licensed_files(spark.createDataFrame(files, "path string, text string")).collect()}
-    assert found == {f"{name}/{file}": name for name in texts for file in ("LICENSE", "a.py")}
+    assert found == {f"{name}/{file}": name for name in texts for file in ("LICENSE", "a.py")} | {"s/mit.py": "MIT", "s/a.c": "Apache-2.0", "s/m.c": "MIT", "s/z.c": None}
 
 
 def test_empty_tables_give_no_rows(spark, empty):
