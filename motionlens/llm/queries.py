@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionlens.llm import backoff, language, mixing, neighbours, pieces, quality, sharding, simhash, urls
+from motionlens.llm import backoff, language, minhash, mixing, neighbours, pieces, quality, sharding, simhash, urls
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -61,3 +61,9 @@ def record_shards(spark: SparkSession, root: str) -> DataFrame:
     """Each document's place among eight shards, and its shard among nine."""
     found = sharding.sharded(table(spark, root, "documents"))
     return found.withColumn("law", F.lit("key")).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's group of texts that share four fifths of their runs of
+    four words."""
+    return minhash.near_duplicates(table(spark, root, "documents"), length=4)
