@@ -48,24 +48,26 @@ def secular_roots(poles: np.ndarray, weights: np.ndarray) -> np.ndarray:
     from_origin = poles - np.where(left, poles, beyond)[:, None]
     step = np.where(left, gap, -gap) / 2
     low, high = np.where(left, 0, step), np.where(left, step, 0)
+    high[-1] = gap[-1]
     below = np.tri(len(poles))
     for _ in range(60):
         away = from_origin - step[:, None]
         terms = weights / away
         slopes = terms / away
         value, before = 1 + terms.sum(axis=1), (slopes * below).sum(axis=1)
+        found = np.abs(value) <= 8 * _EPS * (1 + np.abs(terms).sum(axis=1))
+        if found.all():
+            break
         after = slopes.sum(axis=1) - before
         low, high = np.where(value < 0, step, low), np.where(value < 0, high, step)
         a, b = np.where(left, -step, -gap - step), np.where(left, gap - step, -step)
         q, s, c = before * a * a, after * b * b, value - before * a - after * b
         linear = q + s + np.where(left, c, -c) * gap
         root = np.sqrt(np.maximum(0, linear * linear + np.where(left, -4 * q, 4 * s) * c * gap))
-        new = np.where(left, 2 * q, -2 * s) * gap / (linear + root)
+        with np.errstate(invalid="ignore", divide="ignore"):
+            new = np.where(left, 2 * q, -2 * s) * gap / (linear + root)
         new = np.where((new > low) & (new < high), new, (low + high) / 2)
-        done = np.abs(new - step) <= 4 * _EPS * np.abs(new)
-        step = new
-        if done.all():
-            break
+        step = np.where(found, step, new)
     return from_origin - step[:, None]
 
 
