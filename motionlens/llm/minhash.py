@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import chain, groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motionlens.llm.components import connected_components
-from motionlens.llm.frames import kept_once
+from motionlens.llm.frames import kept_once, record_key, unused
 
 SHINGLE = 5
 # Two documents are linked if their shingle sets share this percentage of their union.
@@ -34,11 +35,10 @@ MINIMA, BAND = 128, 4
 # The minima may underestimate a pair's similarity by this much, over five standard deviations.
 MARGIN = 0.2
 # Bands of the first round.
-FIRST_BANDS = 4
+FIRST_BANDS = 2
 # Most shingles that one block of a bucket holds; each is 8 bytes.
 BLOCK = 1 << 20
 _RUN = ["band", "bucket", "low", "high"]
-_SETS = "digest binary, n_shingles long, minima binary, shingles binary"
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _TIMES, _PLUS = np.random.default_rng(7).integers(0, 1 << 64, (2, MINIMA), np.uint64) | np.uint64(1)
 
@@ -68,80 +68,139 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(np.uint32)
 
 
-def shingle_sets(docs: DataFrame, length: int = SHINGLE) -> DataFrame:
-    """``(doc_id, digest, n_shingles, minima, shingles)`` per document; equal
-    sets have equal digests.  Without words the digest is NULL."""
+def shingle_sets(docs: DataFrame, length: int = SHINGLE, whole: bool = False) -> DataFrame:
+    """``(doc_id, key, digest, n_shingles, minima)`` per document, and with
+    ``whole`` the shingles themselves.  ``key`` finds the document again; equal
+    sets have equal digests.  Without words digest and minima are NULL."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, batch.num_rows, 256):
                 rows = batch.slice(low, 256)
-                sets = [shingle_set(text.as_py(), length) for text in rows.column(1)]
-                columns = [
-                    pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([minima(s).tobytes() if len(s) else None for s in sets], pa.binary()),
-                    pa.array([s.tobytes() for s in sets], pa.binary()),
-                ]
-                yield pa.RecordBatch.from_arrays([rows.column(0), *columns], names=["doc_id", "digest", "n_shingles", "minima", "shingles"])
+                sets = [shingle_set(text.as_py(), length) for text in rows.column(2)]
+                columns = {
+                    "doc_id": rows.column(0),
+                    "key": rows.column(1),
+                    "digest": pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
+                    "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+                    "minima": pa.array([minima(s).tobytes() if len(s) else None for s in sets], pa.binary()),
+                }
+                if whole:
+                    columns["shingles"] = pa.array([s.tobytes() for s in sets], pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(run, f"doc_id {id_type}, {_SETS}")
-
-
-def _joining(band: int, own: np.ndarray, group: np.ndarray, least: np.ndarray, sets: list[np.ndarray], percent: int, each_once: bool) -> Iterator[tuple[int, int]]:
-    """Links between members of different groups, enough to join all that are
-    linked.  Members of one block are compared only where all are of one
-    block.  ``each_once`` leaves a pair to the first band it shares."""
-    sizes = np.array([len(s) for s in sets])
-    across = len(np.unique(own)) > 1
-    needed = (percent / 100 - MARGIN) * least.shape[1]
-    for i in range(1, len(sets)):
-        for high in range(i, 0, -256):
-            j = np.arange(max(0, high - 256), high)
-            j = j[group[j] != group[i]]
-            if across:
-                j = j[own[j] != own[i]]
-            j = j[100 * np.minimum(sizes[j], sizes[i]) >= percent * np.maximum(sizes[j], sizes[i])]
-            if not len(j):
-                continue
-            same = least[j] == least[i]
-            alike = same.sum(axis=1)
-            near = alike >= needed
-            if each_once:
-                near &= same.reshape(len(j), -1, BAND).all(axis=2).argmax(axis=1) == band
-            for k in j[near][np.argsort(-alike[near], kind="stable")]:
-                if group[k] == group[i]:
-                    continue
-                both = len(np.intersect1d(sets[k], sets[i], assume_unique=True))
-                if 100 * both >= percent * (sizes[k] + sizes[i] - both):
-                    yield k, i
-                    group[group == group[k]] = group[i]
-
-
-def _bucket_links(runs: DataFrame, percent: int, each_once: bool) -> DataFrame:
-    """Links ``(a, b)`` between digests, from rows of buckets or of blocks of
-    them: band, bucket, low, high, own, component, digest, minima, shingles."""
+    schema = f"doc_id {id_type}, key long, digest binary, n_shingles long, minima binary" + (", shingles binary" if whole else "")
+    return docs.select("doc_id", record_key().alias("key"), F.col("text").cast("binary")).mapInArrow(run, schema)
+
+
+class _Members(NamedTuple):
+    """The members of a bucket, or of two blocks of it, column by column."""
+
+    band: int
+    own: np.ndarray
+    group: np.ndarray
+    sizes: np.ndarray
+    least: np.ndarray
+    percent: int
+    each_once: bool
+
+    @classmethod
+    def of(cls, band: int, own, component, sizes, least, percent: int, each_once: bool) -> _Members:
+        number = {c: k for k, c in enumerate(dict.fromkeys(component))}
+        table = np.frombuffer(b"".join(least), np.uint32).reshape(len(least), -1)
+        return cls(band, np.array(own), np.array([number[c] for c in component]), np.array(sizes), table, percent, each_once)
+
+    def near(self, i: int, low: int, high: int, across: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Members from ``low`` to ``high`` of other groups whose minima are
+        close enough to those of ``i``, and how many agree.  ``each_once``
+        leaves a pair to the first band it shares."""
+        j = np.arange(low, high)
+        j = j[self.group[j] != self.group[i]]
+        if across:
+            j = j[self.own[j] != self.own[i]]
+        smaller, larger = np.minimum(self.sizes[j], self.sizes[i]), np.maximum(self.sizes[j], self.sizes[i])
+        j = j[100 * smaller >= self.percent * larger]
+        same = self.least[j] == self.least[i]
+        alike = same.sum(axis=1)
+        near = alike >= (self.percent / 100 - MARGIN) * self.least.shape[1]
+        if self.each_once:
+            near &= same.reshape(len(j), MINIMA // BAND, BAND).all(axis=2).argmax(axis=1) == self.band
+        return j[near], alike[near]
+
+    def links(self, sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+        """Links between members of different groups, enough to join all that
+        are linked."""
+        group, across = self.group, len(np.unique(self.own)) > 1
+        for i in range(1, len(sets)):
+            for high in range(i, 0, -256):
+                found, alike = self.near(i, max(0, high - 256), high, across)
+                for k in found[np.argsort(-alike, kind="stable")]:
+                    if group[k] == group[i]:
+                        continue
+                    both = len(np.intersect1d(sets[k], sets[i], assume_unique=True))
+                    if 100 * both >= self.percent * (len(sets[k]) + len(sets[i]) - both):
+                        yield k, i
+                        group[group == group[k]] = group[i]
+
+    def with_partner(self) -> np.ndarray:
+        """Which members have a near one in another group."""
+        out, across = np.zeros(len(self.own), bool), len(np.unique(self.own)) > 1
+        for i in range(1, len(out)):
+            for low in range(0, i, 4096):
+                found, _ = self.near(i, low, min(i, low + 4096), across)
+                out[found] = True
+                out[i] |= len(found) > 0
+        return out
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Each run of rows with equal first four columns: the first of these, and
+    the other columns."""
+    small = (b.slice(k, 256) for b in batches for k in range(0, b.num_rows, 256))
+    rows = chain.from_iterable(zip(*(c.to_pylist() for c in b.columns)) for b in small)
+    for key, members in groupby(rows, key=lambda row: row[:4]):
+        yield key, *zip(*(m[4:] for m in members))
+
+
+def _by_run(placed: DataFrame, *columns: str) -> DataFrame:
+    return placed.select(*_RUN, "own", "component", "digest", *columns).repartition(*_RUN).sortWithinPartitions(*_RUN, "minima")
+
+
+def _bucket_links(placed: DataFrame, percent: int, each_once: bool) -> DataFrame:
+    """Links ``(a, b)`` between the digests of members that share a run."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(zip(*(c.to_pylist() for c in part.columns)) for b in batches for part in (b.slice(k, 256) for k in range(0, b.num_rows, 256)))
-        for (band, *_), members in groupby(rows, key=lambda row: row[:4]):
-            own, component, digest, least, shingles = zip(*(m[4:] for m in members))
+        for (band, *_), own, component, digest, least, shingles in _runs(batches):
             if len(set(component)) < 2:
                 continue
-            number = {c: k for k, c in enumerate(dict.fromkeys(component))}
-            found = list(_joining(
-                band, np.array(own), np.array([number[c] for c in component]),
-                np.frombuffer(b"".join(least), np.uint32).reshape(len(least), -1),
-                [np.frombuffer(s, np.uint64) for s in shingles], percent, each_once,
-            ))
+            sets = [np.frombuffer(s, np.uint64) for s in shingles]
+            members = _Members.of(band, own, component, [len(s) for s in sets], least, percent, each_once)
+            found = list(members.links(sets))
             if found:
                 ends = [pa.array([digest[pair[side]] for pair in found], pa.binary()) for side in (0, 1)]
                 yield pa.RecordBatch.from_arrays(ends, names=["a", "b"])
 
-    columns = [*_RUN, "own", "component", "digest", "minima", "shingles"]
-    placed = runs.select(*columns).repartition(*_RUN).sortWithinPartitions(*_RUN, "minima")
-    return placed.mapInArrow(run, "a binary, b binary")
+    return _by_run(placed, "minima", "shingles").mapInArrow(run, "a binary, b binary")
+
+
+def _with_partner(placed: DataFrame, percent: int) -> DataFrame:
+    """The members that have a near one in another group of their run, by
+    their minima alone."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, own, component, digest, least, sizes in _runs(batches):
+            if len(set(component)) < 2:
+                continue
+            at = np.flatnonzero(_Members.of(key[0], own, component, sizes, least, percent, True).with_partner())
+            if len(at):
+                columns = [[k] * len(at) for k in key] + [[c[i] for i in at] for c in (own, component, digest)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+    whole, text = pa.int32(), pa.binary()
+    types = [whole, pa.int64(), whole, whole, whole, text, text]
+    schema = pa.schema(list(zip([*_RUN, "own", "component", "digest"], types)))
+    return _by_run(placed, "minima", "n_shingles").mapInArrow(run, "band int, bucket long, low int, high int, own int, component binary, digest binary")
 
 
 def _first_round(members: DataFrame, sets: DataFrame, percent: int, block: int) -> DataFrame:
@@ -156,7 +215,8 @@ def _first_round(members: DataFrame, sets: DataFrame, percent: int, block: int)
 def _second_round(members: DataFrame, sets: DataFrame, groups: DataFrame, percent: int, block: int) -> DataFrame:
     """Links between the groups that still meet in any bucket.  The largest
     group of a bucket is never compared with itself: its blocks meet only the
-    blocks of the others."""
+    blocks of the others.  Whole sets are fetched only where the minima of two
+    members are close."""
     known = members.drop("weight").join(groups.withColumnRenamed("node", "digest"), "digest", "left")
     known = kept_once(known.withColumn("component", F.coalesce("component", "digest")), "bucket_groups")
     of_group = known.groupBy("band", "bucket", "component").agg(F.sum("n_shingles").alias("held"))
@@ -170,22 +230,32 @@ def _second_round(members: DataFrame, sets: DataFrame, groups: DataFrame, percen
     others = F.when(whole, F.array(F.lit(0))).otherwise(F.sequence(F.when(is_major, largest).otherwise(F.lit(0)), largest + rest - 1))
     placed = known.join(open_buckets, ["band", "bucket"]).withColumns({"own": own, "other": F.explode(others)})
     placed = placed.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-    return _bucket_links(placed.select(*_RUN, "own", "component", "digest").join(sets, "digest"), percent, True)
+    close = _with_partner(placed.join(sets.select("digest", "minima"), "digest"), percent)
+    return _bucket_links(kept_once(close, "close_members").join(sets, "digest"), percent, True)
+
+
+def _compared_sets(docs: DataFrame, sets: DataFrame, members: DataFrame, length: int) -> DataFrame:
+    """``(digest, minima, shingles)`` of every class that shares a bucket, from
+    one document of each."""
+    (key,) = unused(docs, "key")
+    wanted = sets.join(members.select("digest").distinct(), "digest", "left_semi").groupBy("digest").agg(F.min("key").alias(key))
+    wanted = kept_once(wanted.select(key).distinct(), "compared_documents")
+    again = docs.withColumn(key, record_key()).join(wanted, key, "left_semi")
+    found = shingle_sets(again, length, whole=True).where("n_shingles > 0")
+    return kept_once(found.select("digest", "minima", "shingles").dropDuplicates(["digest"]), "compared_sets")
 
 
-def near_groups(sets: DataFrame, percent: int = SIMILARITY, block: int = BLOCK) -> DataFrame:
-    """``(node, component)``: the digests of ``shingle_sets`` that are linked
-    with others, and the least digest that each reaches."""
+def near_groups(docs: DataFrame, sets: DataFrame, length: int = SHINGLE, percent: int = SIMILARITY, block: int = BLOCK) -> DataFrame:
+    """``(node, component)``: the digests among the documents' ``shingle_sets``
+    that are linked with others, and the least digest that each reaches."""
     classes = sets.where("n_shingles > 0").select("digest", "minima", "n_shingles").dropDuplicates(["digest"])
     size = 4 * BAND
     bands = [F.struct(F.lit(k).alias("band"), F.xxhash64(F.substring("minima", 1 + k * size, size)).alias("bucket")) for k in range(MINIMA // BAND)]
     placed = classes.select("digest", "n_shingles", F.explode(F.array(*bands)).alias("at")).select("at.*", "digest", "n_shingles")
     shared = placed.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("weight")).where("size > 1")
     members = kept_once(placed.join(shared.drop("size"), ["band", "bucket"]), "buckets")
-    wanted = members.select("digest").distinct()
-    held = kept_once(sets.select("digest", "minima", "shingles").join(wanted, "digest", "left_semi").dropDuplicates(["digest"]), "compared_sets")
-    first = connected_components(_first_round(members, held, percent, block))
-    first = kept_once(first, "first_groups")
+    held = _compared_sets(docs, sets, members, length)
+    first = kept_once(connected_components(_first_round(members, held, percent, block)), "first_groups")
     second = _second_round(members, held, first, percent, block)
     return connected_components(first.toDF("a", "b").union(second))
 
@@ -203,7 +273,7 @@ def near_duplicates(docs: DataFrame, length: int = SHINGLE, percent: int = SIMIL
     sets = kept_once(shingle_sets(docs, length), "shingle_sets")
     least = F.min("component_id").alias("component_id")
     classes = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("component_id"))
-    groups = near_groups(sets, percent, block).withColumnRenamed("node", "digest")
+    groups = near_groups(docs, sets, length, percent, block).withColumnRenamed("node", "digest")
     classes = classes.join(groups, "digest", "left").withColumn("component", F.coalesce("component", "digest"))
     classes = kept_once(classes, "near_classes")
     named = classes.select("digest", "component").join(classes.groupBy("component").agg(least), "component").drop("component")
