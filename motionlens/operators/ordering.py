@@ -48,15 +48,20 @@ def number_rows(
     ts: str = "timestamp",
     out: str = "seq",
     block_ms: int = BLOCK_MS,
+    counted: Column | None = None,
 ) -> DataFrame:
     """Adds ``out``, the 1-based position of each row within its key in
     ``order`` — the value ``row_number()`` over ``partitionBy(keys)`` would
-    give.  ``order`` must start with ``ts`` ascending."""
+    give.  ``order`` must start with ``ts`` ascending.  With ``counted``, only
+    rows for which it holds are counted: the others get the number of counted
+    rows before them."""
+    one = F.lit(1) if counted is None else F.when(counted, 1)
     base, gk = _surrogate_keys(df, keys)
     base = base.withColumn("_blk", F.floor(F.col(ts) / F.lit(block_ms)))
     bk = [*gk, "_blk"]
-    numbered = base.withColumn("_rn", F.row_number().over(Window.partitionBy(*bk).orderBy(*order)))
-    counts = base.groupBy(*bk).agg(F.count(F.lit(1)).alias("_cnt"))
+    up_to = Window.partitionBy(*bk).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    numbered = base.withColumn("_rn", F.count(one).over(up_to))
+    counts = base.groupBy(*bk).agg(F.count(one).alias("_cnt"))
     before = Window.partitionBy(*gk).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*bk, F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
     joined = numbered.join(offsets, bk)

@@ -10,8 +10,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionlens.functions.columns import activity_name
+from motionlens.functions.columns import activity_name, axes_valid
 from motionlens.operators import features as feat
+from motionlens.operators import rolling
 from motionlens.operators import training as tr
 from motionlens.operators.intervals import INTERVAL_MS, interval_windows
 from motionlens.operators.selection import LATEST_N, latest_samples
@@ -156,6 +157,25 @@ def serve_into_result_table(spark: SparkSession, root: str, clock: str = "event"
     return read_results(spark, f"{run}/activity_results")
 
 
+def replay(results: DataFrame, samples: DataFrame, model, n: int = LATEST_N) -> DataFrame:
+    """What ``model`` would have answered in place of each distinct stored
+    prediction: classifies the newest ``n`` valid samples that the user had at
+    the stored time and tells whether the texts agree."""
+    stored_rows = results.select("user_id", "timestamp", "prediction").distinct()
+    windows = rolling.features_as_of(stored_rows, samples.where(axes_valid()), n)
+    replayed = tr.classify(model, windows).select("user_id", "timestamp", F.col("n").alias("n_samples"), "newest_ts", F.col("prediction").alias("replayed"))
+    out = stored_rows.join(replayed, ["user_id", "timestamp"])
+    return out.select("user_id", "timestamp", "prediction", "n_samples", "newest_ts", "replayed", (F.col("replayed") == F.col("prediction")).alias("agrees"))
+
+
+def replay_stored_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Compares a newly fitted and stored forest with every stored prediction
+    before it takes over."""
+    path = f"{run_folder(spark, 'replay_stored_predictions')}/forest"
+    train_forest_to(spark, root, path)
+    return replay(read_table(spark, root, "activity_results"), read_table(spark, root, "acceleration"), tr.load_forest(path))
+
+
 def train_by_interval_length(spark: SparkSession, root: str, lengths: tuple[int, ...] = (2000, 5000)) -> DataFrame:
     """Fits and stores a forest for each interval length, at a path of its
     own, and compares their accuracy on the same held-out users."""
