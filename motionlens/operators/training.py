@@ -9,6 +9,7 @@ a model always has four classes, even when some are absent from the data.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
@@ -39,6 +40,10 @@ TREE_PARAMS = dict(impurity="gini", maxDepth=20, maxBins=32, seed=12345) | GROWT
 # Users whose id's MD5 digest starts with one of these hex digits form the test side (a quarter of ids).
 TEST_DIGITS = ("0", "1", "2", "3")
 
+# Forest sizes and depths that cross-validation compares.
+FOREST_SETTINGS = tuple(dict(numTrees=trees, maxDepth=depth) for trees in (10, 30) for depth in (10, 20))
+FOLDS = 3
+
 TRAIN, TEST = "train", "test"
 INTERVAL_KEYS = ["user_id", "activity", "stop", "interval_index"]
 
@@ -52,6 +57,12 @@ def user_split(user: str | Column = "user_id", test_digits: Sequence[str] = TEST
     return F.when(first.isin(*test_digits), F.lit(TEST)).otherwise(F.lit(TRAIN))
 
 
+def user_fold(user: str | Column = "user_id", folds: int = FOLDS) -> Column:
+    """The fold of a user, from 0, by a hash of the id alone."""
+    user = F.col(user) if isinstance(user, str) else user
+    return F.pmod(F.crc32(user.cast("binary")), F.lit(folds)).cast("int")
+
+
 def label_column(label: str | Column = "label") -> Column:
     """The label as a double with nominal metadata naming all four classes."""
     label = F.col(label) if isinstance(label, str) else label
@@ -155,6 +166,27 @@ def classify(model, df: DataFrame) -> DataFrame:
     return out.withColumn("prediction", activity_name("prediction_index"))
 
 
+def correct_by_setting(rows: DataFrame, settings: Sequence[dict] = FOREST_SETTINGS, folds: int = FOLDS, parallelism: int = 4) -> list[int] | None:
+    """For each forest setting, how many labelled interval rows a forest
+    classifies correctly that saw no row of their user: every fold of users is
+    scored by a forest fitted on the other folds.  None if fewer than two folds
+    hold rows.  ``rows`` is read once per fit, so pass a stored table; up to
+    ``parallelism`` fits run at once, and only counts come to the driver."""
+    held = [r[0] for r in rows.select(user_fold(folds=folds)).distinct().collect()]
+    if len(held) < 2:
+        return None
+
+    def correct(case: tuple[dict, int]) -> int:
+        setting, fold = case
+        model = fit_forest(rows.where(user_fold(folds=folds) != fold), **setting)
+        scored = classify(model, rows.where(user_fold(folds=folds) == fold))
+        return scored.where(F.col("prediction_index").cast("double") == F.col("label")).count()
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        counts = list(pool.map(correct, [(setting, fold) for setting in settings for fold in held]))
+    return [sum(counts[k : k + len(held)]) for k in range(0, len(counts), len(held))]
+
+
 def holdout_summary(scored: DataFrame) -> DataFrame:
     """One row: training and test row counts, correct test rows and their
     share (NULL without test rows)."""

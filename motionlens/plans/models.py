@@ -4,6 +4,7 @@ backfill a full activity timeline."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -157,6 +158,35 @@ def serve_into_result_table(spark: SparkSession, root: str, clock: str = "event"
     return read_results(spark, f"{run}/activity_results")
 
 
+def select_forest(rows: DataFrame, model_path: str, settings: Sequence[dict] = tr.FOREST_SETTINGS) -> DataFrame:
+    """Cross-validates forest settings over folds of whole users, fits the best
+    one on all labelled interval rows and stores that forest at ``model_path``,
+    which must be new and is where serving loads it from.
+
+    One row per setting: num_trees, max_depth, n_rows, n_correct, accuracy and
+    whether it was selected: most rows correct, then fewer trees, then less
+    depth.  With rows in fewer than two folds nothing can be compared, and the
+    usual settings are taken; without rows no forest is stored.
+    """
+    n_rows, correct = rows.count(), tr.correct_by_setting(rows, settings)
+    usual = {k: tr.FOREST_PARAMS[k] for k in ("numTrees", "maxDepth")}
+    ranked = sorted(range(len(settings)), key=lambda k: (-correct[k], settings[k]["numTrees"], settings[k]["maxDepth"])) if correct else [settings.index(usual)]
+    best = ranked[0]
+    if n_rows:
+        tr.save_model(tr.fit_forest(rows, **settings[best]), model_path)
+    report = [
+        (s["numTrees"], s["maxDepth"], n_rows, correct[k] if correct else None, correct[k] / n_rows if correct else None, k == best)
+        for k, s in enumerate(settings)
+    ]
+    return rows.sparkSession.createDataFrame(report, "num_trees int, max_depth int, n_rows bigint, n_correct bigint, accuracy double, selected boolean")
+
+
+def select_forest_settings(spark: SparkSession, root: str) -> DataFrame:
+    """Compares forests of 10 and 30 trees, 10 and 20 levels deep, and stores
+    the best for serving."""
+    return select_forest(_stored_training_rows(spark, root), f"{run_folder(spark, 'select_forest_settings')}/forest")
+
+
 def replay(results: DataFrame, samples: DataFrame, model, n: int = LATEST_N) -> DataFrame:
     """What ``model`` would have answered in place of each distinct stored
     prediction: classifies the newest ``n`` valid samples that the user had at

@@ -6,11 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from motionlens.functions.columns import axes_valid, round_report
+from motionlens.functions.columns import axes_valid, day_of, round_report
 from motionlens.operators import features as feat
-from motionlens.operators import rolling
+from motionlens.operators import drift, rolling
 from motionlens.operators.intervals import INTERVAL_MS, interval_windows
 from motionlens.operators.selection import LATEST_N, latest_samples
+from motionlens.operators.training import labelled_intervals
 from motionlens.sources.tables import read_table
 
 WINDOW_KEYS = ["user_id", "interval_id"]
@@ -137,3 +138,12 @@ def rolling_latest_features(spark: SparkSession, root: str, n: int = LATEST_N) -
     """For every valid sample, the features of the newest ``n`` samples up to it."""
     samples = read_table(spark, root, "acceleration").where(axes_valid())
     return feat.report(rolling.rolling_features(samples, n))
+
+
+def feature_drift_by_day(spark: SparkSession, root: str, n: int = LATEST_N) -> DataFrame:
+    """Quartiles of the serving windows' features per day beside those of the
+    training intervals, to notice sensors or users that changed."""
+    samples = read_table(spark, root, "acceleration").where(axes_valid())
+    serving = drift.feature_sketches(rolling.rolling_features(samples, n), [day_of("timestamp").alias("day")])
+    training = drift.feature_sketches(labelled_intervals(read_table(spark, root, "labelled_acceleration")), ["split"])
+    return drift.feature_drift(serving, training)
