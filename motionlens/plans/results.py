@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from motionlens.operators import results as res
 from motionlens.session import run_folder
-from motionlens.sources.results import compact_results
-from motionlens.sources.tables import read_table, table_path
+from motionlens.sources.results import append_predictions, compact_in_place, read_results
+from motionlens.sources.tables import read_table
 
 
 def _results(spark: SparkSession, root: str) -> DataFrame:
@@ -40,5 +40,10 @@ def result_table_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compact_activity_results(spark: SparkSession, root: str) -> DataFrame:
-    """The stored predictions as a new table keyed by user and timestamp."""
-    return compact_results(spark, table_path(root, "activity_results"), f"{run_folder(spark, 'compact_results')}/activity_results")
+    """The stored predictions as a table keyed by user and timestamp holds
+    them, compacted in place.  Works on a copy, so the table in ``root`` stays
+    as it is."""
+    table = f"{run_folder(spark, 'compact_results')}/activity_results"
+    append_predictions(_results(spark, root), table)
+    compact_in_place(spark, table)
+    return read_results(spark, table)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+
 from motionlens.operators import training as tr
 from motionlens.plans.models import serve_into
 from motionlens.schema import PREDICTION_SCHEMA
-from motionlens.sources.results import append_predictions, compact_results, read_results
+from motionlens.sources import results
+from motionlens.sources.results import append_predictions, compact_in_place, compact_results, read_results
 from motionlens.sources.tables import read_table
 from motionlens.streaming import jobs
 from motionlens.streaming.sources import stream_table
@@ -27,3 +30,22 @@ def test_batch_runs_streams_and_compaction_share_a_table(spark, data_dir, scratc
     assert read_results(spark, table).count() == 2 + 4 * users
     serve_into(samples.limit(1), path, f"{scratch}/now", "drop")
     assert read_results(spark, f"{scratch}/now").first()["timestamp"] > 1_700_000_000_000
+
+
+def test_compaction_in_place_keeps_the_old_table_until_the_new_one_stands(spark, scratch, monkeypatch):
+    table = f"{scratch}/results"
+    rows = [("u", 1, "Walking"), ("u", 1, "Walking"), ("u", 2, "Sitting"), ("u", 2, "Standing")]
+    append_predictions(spark.createDataFrame(rows, PREDICTION_SCHEMA), table)
+
+    def fails(df, path, fmt):
+        df.limit(1).write.parquet(path)
+        raise RuntimeError("stopped midway")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(results, "write_table", fails)
+        with pytest.raises(RuntimeError):
+            compact_in_place(spark, table)
+    assert sorted(map(tuple, read_results(spark, table).collect())) == rows
+    old = compact_in_place(spark, table)
+    assert sorted(map(tuple, read_results(spark, table).collect())) == [("u", 1, "Walking"), ("u", 2, "Sitting")]
+    assert read_results(spark, old).count() == 4
