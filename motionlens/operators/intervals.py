@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motionlens.functions.columns import axes_valid, interval_id
@@ -53,15 +53,25 @@ def span_rows(labelled: DataFrame, gap: int = SPAN_GAP_MS, block_ms: int = BLOCK
 
 def recording_spans(labelled: DataFrame, gap: int = SPAN_GAP_MS, length: int = INTERVAL_MS, block_ms: int = BLOCK_MS) -> DataFrame:
     """One row per recording span: user_id, activity, start, stop, the whole
-    intervals of ``length`` between them and the span's row count."""
-    spans = span_rows(labelled, gap, block_ms).groupBy("user_id", "activity", "start").agg(
-        F.max("timestamp").alias("stop"), F.count(F.lit(1)).alias("n_samples")
-    )
-    return spans.select(
-        "user_id", "activity", "start", "stop",
-        F.floor((F.col("stop") - F.col("start")) / F.lit(length)).cast("long").alias("intervals"),
-        "n_samples",
-    )
+    intervals of ``length`` between them and the span's row count.
+
+    Each time block gives the pieces between its pauses; pieces of neighbouring
+    blocks with no pause between them are then stitched together.  The samples
+    are read and shuffled once, and only pieces are ordered per user.
+    """
+    keys, ts = ["user_id", "activity"], F.col("timestamp")
+    rows = labelled.where(F.col("activity").isin(*ACTIVITY_NAMES)).select(*keys, "timestamp", F.floor(ts / F.lit(block_ms)).alias("_blk"))
+    in_block = Window.partitionBy(*keys, "_blk").orderBy("timestamp")
+    rows = rows.withColumn("_pause", F.when(ts - F.lag(ts).over(in_block) > gap, 1))
+    rows = rows.withColumn("_piece", F.count("_pause").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
+    pieces = rows.groupBy(*keys, "_blk", "_piece").agg(F.min(ts).alias("start"), F.max(ts).alias("stop"), F.count(F.lit(1)).alias("n_samples"))
+
+    of_user = Window.partitionBy(*keys).orderBy("start")
+    pieces = pieces.withColumn("_pause", F.when(F.col("start") - F.lag("stop").over(of_user) > gap, 1))
+    pieces = pieces.withColumn("_span", F.count("_pause").over(of_user.rowsBetween(Window.unboundedPreceding, 0)))
+    spans = pieces.groupBy(*keys, "_span").agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("n_samples").alias("n_samples"))
+    intervals = F.floor((F.col("stop") - F.col("start")) / F.lit(length)).cast("long").alias("intervals")
+    return spans.select(*keys, "start", "stop", intervals, "n_samples")
 
 
 def span_interval_rows(labelled: DataFrame, gap: int = SPAN_GAP_MS, length: int = INTERVAL_MS, block_ms: int = BLOCK_MS) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from motionlens.operators.intervals import recording_spans
 from motionlens.operators.ordering import mark_sessions, number_rows
 from motionlens.operators.rolling import rolling_features
 from motionlens.operators.selection import oldest_first
@@ -120,3 +121,17 @@ def test_rolling_matches_brute_force(spark):
             peaks = sorted({r[1] for r in frame if int(r[3]) > 0.9 * max_y})
             expect = (peaks[-1] - peaks[0]) / (len(peaks) - 1) if len(peaks) >= 2 else 0.0
             assert abs(row["peak_interval"] - expect) < 1e-9
+
+
+@pytest.mark.parametrize("gap,block_ms", [(40, 113), (300, 50), (5, 10_000)])
+def test_recording_spans_equal_sequential_scan_in_one_pass(spark, gap, block_ms):
+    rows = _rows(13, 400)
+    df = spark.createDataFrame(rows, "user_id string, timestamp long, x double, y double, z double").withColumn("activity", F.lit("Walking"))
+    spans = recording_spans(df, gap, 100, block_ms)
+    bounds = {(user, *ends) for (user, _), ends in _session_bounds_by_hand(rows, gap).items()}
+    counts = _sessions_by_hand(rows, gap)
+    expected = {(user, "Walking", start, stop, (stop - start) // 100, counts[(user, start)]) for user, start, stop in bounds}
+    plan = spans._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Scan") == 1
+    got = [tuple(r) for r in spans.collect()]
+    assert len(got) == len(expected) and set(got) == expected
