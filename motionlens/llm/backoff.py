@@ -7,6 +7,12 @@ joined back to the rows, which are then summed per document.  That last join
 takes the n-grams in several parts by their hash, so that the rows of one part
 at a time lie on the executors' disks.
 
+What only one document holds tells nothing about that document: there it is
+scored as an n-gram never seen, by the shorter one, and a word that no other
+document has counts as less than one occurrence.  Otherwise texts of random
+letters, whose every pair follows its first word each time, would read as the
+most fluent ones.
+
 Every word counts as itself: words are numbered by their hash, so no list of
 them is gathered and the tables grow with the corpus.
 """
@@ -29,8 +35,8 @@ from motionlens.llm.frames import kept_once
 
 ORDER = 2
 BACKOFF = 0.4
-# N-grams seen less often are scored by the shorter n-gram.  At 1, every n-gram that occurs counts by its own share.
-LEAST_SEEN = 1
+# Occurrences that a word counts for in the only document that holds it.
+UNSEEN = 0.5
 # Parts of the n-grams that are joined one after another; each reads the texts again.
 PARTS = 3
 _BITS = 32
@@ -94,11 +100,24 @@ def document_grams(docs: DataFrame, order: int = ORDER, part: int = 0, parts: in
     return found.where(in_part(order, part, parts)) if wide and parts > 1 else found
 
 
+def gram_counts(grams: DataFrame) -> DataFrame:
+    """``(gram, n, low, high)`` from rows of document n-grams: occurrences, and
+    the least and largest hash of a document that holds the n-gram.  They are
+    equal if it is a single one."""
+    holder = F.xxhash64("doc_id")
+    return grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min(holder).alias("low"), F.max(holder).alias("high"))
+
+
+def _counts_of(counts: DataFrame, gram: Column) -> DataFrame:
+    return counts.groupBy(gram.alias("gram")).agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
+
+
 def word_scores(counts: DataFrame) -> DataFrame:
-    """``(gram, score)`` of single words from ``(gram, n)``: the natural log of
-    each word's share."""
+    """``(gram, score)`` of single words: the natural log of each word's share,
+    of ``UNSEEN`` occurrences for one that a single document holds."""
     total = counts.agg(F.sum("n").alias("total"))
-    return counts.crossJoin(F.broadcast(total)).select("gram", F.log(F.col("n") / F.col("total")).alias("score"))  # one row
+    seen = F.when(F.col("low") < F.col("high"), F.col("n")).otherwise(F.lit(UNSEEN))
+    return counts.crossJoin(F.broadcast(total)).select("gram", F.log(seen / F.col("total")).alias("score"))  # one row
 
 
 def ends(counts: DataFrame, order: int) -> tuple[Column, Column]:
@@ -110,52 +129,50 @@ def ends(counts: DataFrame, order: int) -> tuple[Column, Column]:
 
 
 class GramTables(NamedTuple):
-    """Counts of n-grams ``(gram, n)``, of what stands before their last words
-    ``(before, n_before)``, and the scores ``(after, shorter)`` of the n-grams
-    without the first word, where some n-gram may need them."""
+    """Counts of n-grams, of what stands before their last words ``(before,
+    n_before)``, and the scores ``(after, shorter)`` of the n-grams without the
+    first word."""
 
     grams: DataFrame
     contexts: DataFrame
-    shorter: DataFrame | None
+    shorter: DataFrame
 
 
-def gram_tables(counts: DataFrame, order: int, least_seen: int = LEAST_SEEN, backoff: float = BACKOFF) -> GramTables:
+def gram_tables(counts: DataFrame, order: int, backoff: float = BACKOFF) -> GramTables:
     """The tables that n-grams of two words or more are scored from, each
     written once."""
     before, after = ends(counts, order)
     contexts = kept_once(counts.groupBy(before.alias("before")).agg(F.sum("n").alias("n_before")), "context_counts")
-    if least_seen <= 1:
-        return GramTables(counts, contexts, None)
-    fewer = kept_once(counts.groupBy(after.alias("gram")).agg(F.sum("n").alias("n")), "shorter_counts")
-    shorter = word_scores(fewer) if order == 2 else gram_scores(gram_tables(fewer, order - 1, least_seen, backoff), order - 1, F.lit(True), least_seen, backoff)
+    fewer = kept_once(_counts_of(counts, after), "shorter_counts")
+    shorter = word_scores(fewer) if order == 2 else gram_scores(gram_tables(fewer, order - 1, backoff), order - 1, F.lit(True), backoff)
     return GramTables(counts, contexts, shorter.toDF("after", "shorter"))
 
 
-def gram_scores(tables: GramTables, order: int, chosen: Column, least_seen: int = LEAST_SEEN, backoff: float = BACKOFF) -> DataFrame:
+def gram_scores(tables: GramTables, order: int, chosen: Column, backoff: float = BACKOFF) -> DataFrame:
     """``(gram, score)`` of the ``chosen`` n-grams: the natural log of the
-    backed-off score.  An n-gram seen ``least_seen`` times scores its share
+    backed-off score.  An n-gram that several documents hold scores its share
     among those with the same words before the last; others score ``backoff``
     times what the n-gram without the first word does."""
     grams, (before, after) = tables.grams.where(chosen), ends(tables.grams, order)
-    trusted = grams if tables.shorter is None else grams.where(F.col("n") >= least_seen)
-    trusted = trusted.join(tables.contexts, before == F.col("before")).select("gram", F.log(F.col("n") / F.col("n_before")).alias("score"))
-    if tables.shorter is None:
-        return trusted
-    others = grams.where(F.col("n") < least_seen).select("gram").join(tables.shorter, after == F.col("after"))
-    return trusted.union(others.select("gram", F.col("shorter") + float(np.log(backoff))))
+    several = F.col("low") < F.col("high")
+    shared = grams.where(several).join(tables.contexts, before == F.col("before"))
+    alone = grams.where(~several).select("gram").join(tables.shorter, after == F.col("after"))
+    return shared.select("gram", F.log(F.col("n") / F.col("n_before")).alias("score")).union(
+        alone.select("gram", F.col("shorter") + float(np.log(backoff)))
+    )
 
 
-def scored_documents(docs: DataFrame, order: int = ORDER, parts: int = PARTS, **settings) -> DataFrame:
+def scored_documents(docs: DataFrame, order: int = ORDER, parts: int = PARTS, backoff: float = BACKOFF) -> DataFrame:
     """``(doc_id, n_words, score)``: each document's words and their mean log
     score under the counts of all documents.  Without words the score is NULL;
     rows that share an id, or have none, are scored together."""
     grams = document_grams(docs, order).where(has_gram(order))
-    counts = kept_once(grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n")), "gram_counts")
-    tables = gram_tables(counts, order, **settings) if order > 1 else None
+    counts = kept_once(gram_counts(grams), "gram_counts")
+    tables = gram_tables(counts, order, backoff) if order > 1 else None
     known, sums = F.count_if(has_gram(order)), []
     for part in range(parts):
         chosen = in_part(order, part, parts)
-        scores = gram_scores(tables, order, chosen, **settings) if tables else word_scores(counts).where(chosen)
+        scores = gram_scores(tables, order, chosen, backoff) if tables else word_scores(counts).where(chosen)
         rows = document_grams(docs, order, part, parts).join(scores, "gram", "left")
         sums.append(kept_once(rows.groupBy("doc_id").agg(known.alias("n_words"), F.sum("score").alias("total")), "gram_sums"))
     whole = reduce(DataFrame.union, sums).groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("total"))

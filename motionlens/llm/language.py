@@ -37,7 +37,7 @@ def trigrams(text: str) -> np.ndarray:
     """Hashed byte trigrams of a text's lower-case letters, words parted by
     one space; empty for a text without letters."""
     plain = _OTHER.sub(" ", text.lower()).strip()
-    if not plain:
+    if not any(map(str.isalpha, plain)):  # fractions and superscripts are neither digits nor letters
         return np.zeros(0, np.int64)
     b = np.frombuffer(f" {plain} ".encode(), np.uint8).astype(np.uint32)
     mixed = (b[:-2] << 16 | b[1:-1] << 8 | b[2:]) * np.uint32(2654435761)

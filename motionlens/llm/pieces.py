@@ -3,7 +3,7 @@
 The encoder reads a word from the left and takes the longest piece that can
 follow the piece before it.  Two pieces can stand side by side exactly when
 merging their joined text from scratch gives the same two pieces again.  Where
-nothing fits, it goes back one piece and tries a shorter one, and a bitfield
+nothing fits, it goes back one piece and tries a shorter one, and a field of flags
 remembers positions from which the word cannot be finished.
 """
 
@@ -53,6 +53,7 @@ class PieceEncoder:
         for piece in reachable:
             self.finder.add_word(piece, (len(piece) - 1, piece))
         self.finder.make_automaton()
+        self.reach = max(map(len, reachable))
         starts = {p: [p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in reachable] for p in reachable}
         self.shorter = {p: found[0] if found else None for p, found in starts.items()}
         self.words: dict[str, tuple[int, ...]] = {}
@@ -93,17 +94,17 @@ class PieceEncoder:
         return known
 
     def longest(self, word: str, at: int) -> str | None:
-        """The longest piece that starts at a place of a word, if any does."""
-        if at < len(word):
-            for end, (back, piece) in self.finder.iter_long(word, at):
-                return piece if end - back == at else None
+        """The longest piece that starts at a place of a word, if any does.
+        Only as much of the word is searched as a piece can cover."""
+        for end, (back, piece) in self.finder.iter_long(word[at : at + self.reach]):
+            return piece if end == back else None
         return None
 
     def split(self, word: str) -> list[str]:
         """Pieces of a word; characters without a piece stand alone."""
         pairs, shorter, size = self.pairs, self.shorter, len(word)
         out: list[str] = []
-        at, failed, last = 0, 0, None
+        at, failed, last = 0, bytearray(size + 1), None
         piece = self.longest(word, 0)
         while at < size:
             if word[at] not in shorter:  # merging never crosses a character without a piece
@@ -112,7 +113,7 @@ class PieceEncoder:
                 piece = self.longest(word, at)
                 continue
             while piece and (
-                failed and failed >> (at + len(piece)) & 1
+                failed[at + len(piece)]
                 or last and not (fits if (fits := pairs.get((last, piece))) is not None else self.fits(last, piece))
             ):
                 piece = shorter[piece]
@@ -121,7 +122,7 @@ class PieceEncoder:
                 at, last = at + len(piece), piece
                 piece = self.longest(word, at)
             else:
-                failed |= 1 << at
+                failed[at] = 1
                 dropped = out.pop()
                 at -= len(dropped)
                 last = out[-1] if out and out[-1] in shorter else None

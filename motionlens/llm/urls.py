@@ -57,12 +57,9 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 
 def canonical_url(url: Column) -> Column:
-    """The address a URL's spellings share: no scheme, ``www.``, fragment,
-    tracking parameters, index page, ``.html`` or closing slash."""
-    query = F.regexp_extract(url, r"\?([^#]*)", 1)
-    query = F.regexp_replace(F.concat(F.lit("&"), query), r"&(utm_[^=&]*|ref|gclid|fbclid)(=[^&]*)?(?=&|$)", "")
-    path = F.regexp_replace(path_of(url), r"(/index)?(\.html?)?/*$", "")
-    return F.concat(F.regexp_replace(host_of(url), r"^www\.", ""), path, F.when(F.length(query) > 1, query).otherwise(F.lit("")))
+    """What addresses one page: the host, path and query, without the scheme
+    and the fragment.  All other differences may lead to another page."""
+    return F.concat(host_of(url), path_of(url), F.regexp_extract(url, r"^[^#?]*(\?[^#]*)?", 1))
 
 
 def _without_dots(path: Column) -> Column:

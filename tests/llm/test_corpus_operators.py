@@ -212,7 +212,7 @@ def test_url_rules_and_aliases(spark):
     pages = [
         (1, "https://WWW.Example.com/en/a?x#y", None), (2, "http://m.example.com/en/b", ""), (3, "http://example.com", ""), (4, "x.net/fr/", ""), (5, None, None),
         (6, "http://mirror.org/c", link.format("https://a.net/fr/c")), (7, "https://a.net/fr/c", ""),
-        (8, "http://both.org/d", link.format("https://a.net/fr/d")), (9, "http://both.org/d.html", link.format("http://fine.com/d")), (10, "http://fine.com/d", ""),
+        (8, "http://both.org/d", link.format("https://a.net/fr/d")), (9, "https://BOTH.org/d#top", link.format("http://fine.com/d")), (10, "http://fine.com/d", ""),
         (11, "https://a.net/fr/d", ""), (12, "http://old.org/", '<meta http-equiv="refresh" content="0; url=http://mirror.org/c">'), (13, "http://alone.org/", ""),
     ]
     found = {r["page_id"]: r for r in urls.judged_urls(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
@@ -222,6 +222,14 @@ def test_url_rules_and_aliases(spark):
     assert {i: found[i]["verdict"] for i in (6, 7, 8, 9, 11, 12, 13)} == {6: "block", 7: "block", 8: "allow", 9: "allow", 11: "block", 12: "block", 13: "allow"}
 
 
+def test_only_links_make_different_addresses_aliases(spark):
+    blocked = "http://x.net/fr/"
+    others = ["http://x.net/fr.html", "http://x.net/fr", "http://www.x.net/", "http://x.net/?utm_source=a", "http://x.net/"]
+    pages = spark.createDataFrame([(i, u, None) for i, u in enumerate([blocked, *others])], "page_id long, url string, html string")
+    found = {r["page_id"]: r["verdict"] for r in urls.judged_urls(pages).collect()}
+    assert found == {0: "block", **{i: "allow" for i in range(1, 6)}}
+
+
 def test_url_rules_reach_pages_over_targets_that_are_no_pages(spark):
     link = '<link rel="canonical" href="{}">'
     pages = [(1, "http://a.org/x", link.format("https://b.net/fr/x")), (2, "http://a.org/y", ""), (3, "https://c.net/es/z", ""), (4, "http://d.org/z", link.format("https://c.net/es/z"))]
@@ -250,28 +258,57 @@ def test_shards_move_only_to_the_new_one(spark):
     assert all(r["grown_shard"] in (r["shard"], 3) for r in rows) and abs(sum(r["grown_shard"] == 3 for r in rows) / 4003 - 0.2) < 0.04
 
 
-@pytest.mark.parametrize("order,settings", [(1, {}), (2, {}), (3, {}), (2, {"least_seen": 2}), (3, {"least_seen": 2})])
-def test_backoff_equals_a_plain_model(spark, docs, order, settings):
-    least = settings.get("least_seen", 1)  # what occurs at all counts by its own share
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_backoff_equals_a_plain_model(spark, docs, order):
     texts = [(r["doc_id"], (r["text"] or "").encode().split()) for r in docs.collect()]
     padded = [(i, tuple(["<"] * (order - 1) + t), len(t)) for i, t in texts]
     grams = [(i, t[k : k + order]) for i, t, n in padded for k in range(n)]
     tables = [Counter(g[order - n :] for _, g in grams) for n in range(1, order + 1)]
+    holders = {g: set() for table in tables for g in table}
     before = [Counter() for _ in tables]
+    for i, g in grams:
+        for k in range(order):
+            holders[g[k:]].add(i)
     for table, totals in zip(tables, before):
         for g, n in table.items():
             totals[g[:-1]] += n
-    score = lambda g: tables[len(g) - 1][g] / before[len(g) - 1][g[:-1]] if len(g) == 1 or tables[len(g) - 1][g] >= least else 0.4 * score(g[1:])
+
+    def score(g):
+        seen = tables[len(g) - 1][g] if len(holders[g]) > 1 else 0
+        if not seen and len(g) > 1:
+            return 0.4 * score(g[1:])
+        return (seen or 0.5) / before[len(g) - 1][g[:-1]]
+
     sums, words = Counter(), Counter()
     for i, g in grams:
         sums[i] += math.log(score(g))
         words[i] += 1
-    found = {r["doc_id"]: (r["n_words"], r["score"]) for r in backoff.scored_documents(docs, order, **settings).collect()}
+    found = {r["doc_id"]: (r["n_words"], r["score"]) for r in backoff.scored_documents(docs, order).collect()}
     assert found.keys() == {i for i, _ in texts}
     for i, (n, value) in found.items():
         assert n == words[i] and value == (pytest.approx(sums[i] / n) if n else None)
 
 
+def test_random_letters_read_less_fluent_than_prose(spark):
+    rnd = random.Random(8)
+    noise = [(100 + i, " ".join("".join(rnd.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(200))) for i in range(5)]
+    frame = spark.createDataFrame([(i, prose(i)) for i in range(50)] + noise, "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in backoff.scored_documents(frame).collect()}
+    assert max(scores[i] for i, _ in noise) < min(scores[i] for i in range(50)) - 2
+
+
+def test_letters_decide_whether_a_text_has_a_language():
+    assert not len(language.trigrams("½ ² ٣ 7_")) and len(language.trigrams("½ é"))
+
+
+def test_long_words_are_encoded_as_the_library_does():
+    made = pieces.encoder(pieces.default_model())
+    rnd = random.Random(2)
+    for letters in ("abcdefghijklmnopqrstuvwxyz", "ab", "é漢a"):
+        text = "".join(rnd.choice(letters) for _ in range(60_000))
+        assert made.encode(text) == made.model.encode(text, add_eos=True)
+
+
 def test_licences_by_notice_and_nearest_directory(spark):
     files = [
         ("p/LICENSE", "Released under the MIT License."), ("p/a.txt", "plain prose"), ("p/q/b.txt", None), ("p/q/r/COPYING", "Licensed under CC BY-NC 4.0."),
