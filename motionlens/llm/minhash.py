@@ -15,6 +15,7 @@ than one group, and compares only members of different groups.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain, groupby
 from typing import NamedTuple
 
@@ -38,6 +39,8 @@ MARGIN = 0.2
 FIRST_BANDS = 2
 # Most shingles that one block of a bucket holds; each is 8 bytes.
 BLOCK = 1 << 20
+# Parts in which texts are fetched again, so that only one part at a time lies in shuffle files.
+PARTS = 4
 _RUN = ["band", "bucket", "low", "high"]
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _TIMES, _PLUS = np.random.default_rng(7).integers(0, 1 << 64, (2, MINIMA), np.uint64) | np.uint64(1)
@@ -240,9 +243,12 @@ def _compared_sets(docs: DataFrame, sets: DataFrame, members: DataFrame, length:
     (key,) = unused(docs, "key")
     wanted = sets.join(members.select("digest").distinct(), "digest", "left_semi").groupBy("digest").agg(F.min("key").alias(key))
     wanted = kept_once(wanted.select(key).distinct(), "compared_documents")
-    again = docs.withColumn(key, record_key()).join(wanted, key, "left_semi")
-    found = shingle_sets(again, length, whole=True).where("n_shingles > 0")
-    return kept_once(found.select("digest", "minima", "shingles").dropDuplicates(["digest"]), "compared_sets")
+    again, found = docs.withColumn(key, record_key()), []
+    for part in range(PARTS):
+        chosen = F.pmod(F.col(key), F.lit(PARTS)) == part
+        sets = shingle_sets(again.where(chosen).join(wanted.where(chosen), key, "left_semi"), length, whole=True)
+        found.append(kept_once(sets.where("n_shingles > 0").select("digest", "minima", "shingles").dropDuplicates(["digest"]), "compared_sets"))
+    return reduce(DataFrame.union, found)
 
 
 def near_groups(docs: DataFrame, sets: DataFrame, length: int = SHINGLE, percent: int = SIMILARITY, block: int = BLOCK) -> DataFrame:
