@@ -101,22 +101,22 @@ def document_grams(docs: DataFrame, order: int = ORDER, part: int = 0, parts: in
 
 
 def gram_counts(grams: DataFrame) -> DataFrame:
-    """``(gram, n, low, high)`` from rows of document n-grams: occurrences, and
-    the least and largest hash of a document that holds the n-gram.  They are
-    equal if it is a single one."""
-    holder = F.xxhash64("doc_id")
-    return grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min(holder).alias("low"), F.max(holder).alias("high"))
+    """``(gram, n, holder)`` from rows of document n-grams: occurrences, and
+    the hash of the document that holds the n-gram, NULL for several."""
+    found = grams.select("gram", F.xxhash64("doc_id").alias("holder")).groupBy("gram")
+    return found.agg(F.count(F.lit(1)).alias("n"), F.when(F.min("holder") == F.max("holder"), F.min("holder")).alias("holder"))
 
 
 def _counts_of(counts: DataFrame, gram: Column) -> DataFrame:
-    return counts.groupBy(gram.alias("gram")).agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
+    one = (F.min("holder") == F.max("holder")) & (F.count("holder") == F.count(F.lit(1)))
+    return counts.groupBy(gram.alias("gram")).agg(F.sum("n").alias("n"), F.when(one, F.min("holder")).alias("holder"))
 
 
 def word_scores(counts: DataFrame) -> DataFrame:
     """``(gram, score)`` of single words: the natural log of each word's share,
     of ``UNSEEN`` occurrences for one that a single document holds."""
     total = counts.agg(F.sum("n").alias("total"))
-    seen = F.when(F.col("low") < F.col("high"), F.col("n")).otherwise(F.lit(UNSEEN))
+    seen = F.when(F.col("holder").isNull(), F.col("n")).otherwise(F.lit(UNSEEN))
     return counts.crossJoin(F.broadcast(total)).select("gram", F.log(seen / F.col("total")).alias("score"))  # one row
 
 
@@ -154,7 +154,7 @@ def gram_scores(tables: GramTables, order: int, chosen: Column, backoff: float =
     among those with the same words before the last; others score ``backoff``
     times what the n-gram without the first word does."""
     grams, (before, after) = tables.grams.where(chosen), ends(tables.grams, order)
-    several = F.col("low") < F.col("high")
+    several = F.col("holder").isNull()
     shared = grams.where(several).join(tables.contexts, before == F.col("before"))
     alone = grams.where(~several).select("gram").join(tables.shorter, after == F.col("after"))
     return shared.select("gram", F.log(F.col("n") / F.col("n_before")).alias("score")).union(
