@@ -331,6 +331,37 @@ def test_whole_licence_files_and_wrapped_notices(spark):
     assert found == {f"{name}/{file}": name for name in texts for file in ("LICENSE", "a.py")} | {"s/mit.py": "MIT", "s/a.c": "Apache-2.0", "s/m.c": "MIT", "s/z.c": None}
 
 
+def test_close_relatives_get_their_own_licence(spark):
+    known = dict(licenses.full_templates())
+    affero = known["GPL-3.0"].replace("GNU General", "GNU Affero General")
+    clause = known["BSD-3-Clause"].index("3. Neither")
+    two_clauses = known["BSD-3-Clause"][:clause] + known["BSD-3-Clause"][known["BSD-3-Clause"].index("THIS SOFTWARE"):]
+    files = {
+        "a/COPYING": (affero, "AGPL-3.0"), "b/LICENSE": (two_clauses, "BSD-2-Clause"), "c/README": ("This project is licensed under the terms of the MIT license.", "MIT"),
+        "d/x.c": ("// SPDX-License-Identifier: MIT OR Apache-2.0\nint a;", "MIT OR Apache-2.0"), "d/y.c": ("/* SPDX-License-Identifier: (gpl-2.0-only WITH Classpath-exception-2.0) AND MIT */", "(GPL-2.0 WITH Classpath-exception-2.0) AND MIT"),
+        "d/z.c": ("// SPDX-License-Identifier: MIT OR Zlib", None), "e/a.txt": ("Licensed under CC BY-SA 3.0.", None), "f/LICENSE": ("Permission to " + "copy " * 200_000, None),
+    }
+    found = licenses.licensed_files(spark.createDataFrame([(path, text) for path, (text, _) in files.items()], "path string, text string"))
+    assert {r["path"]: r["licence"] for r in found.collect()} == {path: licence for path, (_, licence) in files.items()}
+
+
+def test_licence_cosines_equal_a_plain_calculation(spark):
+    templates = [("A", "you may copy this work freely"), ("B", "you may copy this work for a fee"), ("C", "nobody may sell the work")]
+    texts = ["you may copy this work", "copy this work for a small fee you may", "sell the work nobody may may", "unlike anything"]
+    counts = [Counter(text.split()) for text in [*texts, *(text for _, text in templates)]]
+    idf = {word: math.log(len(counts) / sum(word in c for c in counts)) + 1 for c in counts for word in c}
+    vectors = [{word: n * idf[word] for word, n in c.items()} for c in counts]
+    norm = lambda v: math.sqrt(sum(x * x for x in v.values()))
+    expected = {}
+    for text, v in zip(texts, vectors):
+        near = [(sum(abs(v.get(w, 0) - m.get(w, 0)) for w in {*v, *m}), name, sum(x * m.get(w, 0) for w, x in v.items()) / norm(v) / norm(m)) for (name, _), m in zip(templates, vectors[len(texts):])]
+        near = [m for m in near if m[2] >= max(0.3, max(m[2] for m in near) - licenses.CLOSE)]
+        if near:
+            expected[text] = min(near)[1:]
+    found = licenses.matched_notices(spark.createDataFrame([(text,) for text in texts * 2], "text string"), templates, least=0.3)
+    assert {r["text"]: (r["licence"], pytest.approx(r["similarity"], abs=1e-8)) for r in found.collect()} == expected
+
+
 def test_empty_tables_give_no_rows(spark, empty):
     files, pages = empty.select(F.col("source").alias("path"), "text"), empty.select(F.col("doc_id").alias("page_id"), F.col("text").alias("url"), F.col("text").alias("html"))
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
