@@ -3,10 +3,10 @@ whole history to one task.
 
 A user's history can hold a large share of all rows, so a window partitioned
 by the user alone would sort it in a single task.  Both operators here split
-each key's history into time blocks: the per-row work is partitioned by
-(key, block), and only a small table with one row per non-empty block is
-ordered per key to carry counts and session starts across block edges.  The
-result equals the plain per-key window exactly.
+each key's history into blocks, numbering by row count and session marking by
+time, and only a small table with one row per non-empty block is ordered per
+key to carry counts and session starts across block edges.  The result equals
+the plain per-key window exactly.
 """
 
 from __future__ import annotations
@@ -17,9 +17,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Default block length: one hour of sample time.
+from motionlens.session import run_folder, shuffle_partitions
+from motionlens.sources.tables import stored
+
+# Default block length of session marking: one hour of sample time.
 BLOCK_MS = 3_600_000
 
+# Default number of rows that a block of numbered rows stays below.
+BLOCK_ROWS = 10_000_000
+
+# Bits of a row's place that hold its position within its partition, as monotonically_increasing_id() lays them out.
+_POSITION_BITS = 33
+
 _NULL_FILL = {T.StringType: "", T.LongType: 0, T.IntegerType: 0, T.DoubleType: 0.0}
 
 
@@ -41,32 +50,49 @@ def _surrogate_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list
     return (df.withColumns(cols) if cols else df), out
 
 
+def placed_rows(df: DataFrame, order: Sequence[str | Column], out: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``df`` written in ``order`` and read back, with ``out``, a number that
+    rises with the order, and ``<out>_block``, the partition a row was sorted in.
+
+    Spark cuts the partitions at ranks it samples, so they are of like size
+    whatever the keys and times are.  They are aimed at half of ``block_rows``,
+    which leaves room for the sample's error; only rows that are equal in all of
+    ``order`` are never parted.
+    """
+    blocks = max(shuffle_partitions(df.sparkSession), -(-2 * df.count() // block_rows))
+    ranged = df.repartitionByRange(blocks, *order).sortWithinPartitions(*order).withColumn(out, F.monotonically_increasing_id())
+    return stored(ranged, f"{run_folder(df.sparkSession, 'placed_rows')}/rows").withColumn(f"{out}_block", F.shiftright(out, _POSITION_BITS))
+
+
 def number_rows(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
-    ts: str = "timestamp",
     out: str = "seq",
-    block_ms: int = BLOCK_MS,
+    block_rows: int = BLOCK_ROWS,
     counted: Column | None = None,
 ) -> DataFrame:
     """Adds ``out``, the 1-based position of each row within its key in
-    ``order`` — the value ``row_number()`` over ``partitionBy(keys)`` would
-    give.  ``order`` must start with ``ts`` ascending.  With ``counted``, only
-    rows for which it holds are counted: the others get the number of counted
-    rows before them."""
-    one = F.lit(1) if counted is None else F.when(counted, 1)
+    ``order``: the value ``row_number()`` over ``partitionBy(keys)`` would
+    give.  With ``counted``, only rows for which it holds are counted: the
+    others get the number of counted rows before them.
+
+    No task sorts more than about ``block_rows`` rows, however many of them one
+    key or one hour holds."""
     base, gk = _surrogate_keys(df, keys)
-    base = base.withColumn("_blk", F.floor(F.col(ts) / F.lit(block_ms)))
-    bk = [*gk, "_blk"]
-    up_to = Window.partitionBy(*bk).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    numbered = base.withColumn("_rn", F.count(one).over(up_to))
-    counts = base.groupBy(*bk).agg(F.count(one).alias("_cnt"))
-    before = Window.partitionBy(*gk).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*bk, F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
-    joined = numbered.join(offsets, bk)
-    drop = [c for c in set(gk) - set(keys)] + ["_blk", "_rn", "_off"]
-    return joined.withColumn(out, (F.col("_off") + F.col("_rn")).cast("long")).drop(*drop)
+    placed = placed_rows(base, [*gk, *order], "_at", block_rows)
+    bk = [*gk, "_at_block"]
+    if counted is None:  # rows of a key lie side by side in their block
+        one, first, position = F.lit(1), F.min("_at"), F.col("_at") + 1
+    else:
+        one, first = F.when(counted, 1), F.lit(0)
+        position = F.count(one).over(Window.partitionBy(*bk).orderBy("_at").rowsBetween(Window.unboundedPreceding, 0))
+    blocks = placed.groupBy(*bk).agg(F.count(one).alias("_cnt"), first.alias("_first"))
+    before = Window.partitionBy(*gk).orderBy("_at_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(*bk, (F.coalesce(F.sum("_cnt").over(before), F.lit(0)) - F.col("_first")).alias("_off"))
+    numbered = placed.withColumn("_rn", position).join(offsets, bk)
+    drop = [c for c in set(gk) - set(keys)] + ["_at", "_at_block", "_rn", "_off"]
+    return numbered.withColumn(out, (F.col("_off") + F.col("_rn")).cast("long")).drop(*drop)
 
 
 def mark_sessions(

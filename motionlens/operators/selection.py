@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motionlens.functions.columns import axes_valid
-from motionlens.operators.ordering import BLOCK_MS, number_rows
+from motionlens.operators.ordering import BLOCK_ROWS, number_rows
 
 # Samples a serving window holds: each user's newest 100.
 LATEST_N = 100
@@ -67,11 +67,11 @@ def latest_samples_for_user(samples: DataFrame, user: str, n: int = LATEST_N) ->
     return top.withColumn("rank", F.row_number().over(w)).select("rank", "timestamp", "x", "y", "z")
 
 
-def time_ordered_samples(labelled: DataFrame, keys: Sequence[str] = ("user_id", "activity"), block_ms: int = BLOCK_MS) -> DataFrame:
+def time_ordered_samples(labelled: DataFrame, keys: Sequence[str] = ("user_id", "activity"), block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Valid rows numbered from 1 within each key in (timestamp, x, y, z)
     order; a NULL key value forms its own group."""
     valid = labelled.where(axes_valid())
-    numbered = number_rows(valid, keys, oldest_first(), out="seq", block_ms=block_ms)
+    numbered = number_rows(valid, keys, oldest_first(), out="seq", block_rows=block_rows)
     return numbered.select(*keys, "seq", "timestamp", "x", "y", "z")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from motionlens.operators.intervals import recording_spans
-from motionlens.operators.ordering import mark_sessions, number_rows
+from motionlens.operators.ordering import mark_sessions, number_rows, placed_rows
 from motionlens.operators.rolling import rolling_features
 from motionlens.operators.selection import oldest_first
 from motionlens.schema import FEATURE_NAMES
@@ -29,13 +29,26 @@ def _rows(seed=3, n=400):
 
 def test_number_rows_equals_row_number(spark):
     df = spark.createDataFrame(_rows(), "user_id string, timestamp long, x double, y double, z double")
-    got = number_rows(df, ["user_id"], oldest_first(), out="seq", block_ms=97)
+    got = number_rows(df, ["user_id"], oldest_first(), out="seq", block_rows=30)
     plain = df.withColumn("seq", F.row_number().over(Window.partitionBy("user_id").orderBy(*oldest_first())).cast("long"))
     assert sorted(map(tuple, got.select("user_id", "seq", "timestamp", "x", "y", "z").collect()), key=str) == sorted(
         map(tuple, plain.select("user_id", "seq", "timestamp", "x", "y", "z").collect()), key=str
     )
 
 
+@pytest.mark.parametrize("step", [1, 1000])
+def test_blocks_stay_below_their_row_count(spark, step):
+    """One user's busy hour, in ms and in seconds, holds nine of ten rows."""
+    busy = spark.range(45_000).select(F.lit("hot").alias("user_id"), (1_600_000_000 * step + F.col("id") % 3600).alias("timestamp"), F.rand(1).alias("x"))
+    calm = spark.range(5_000).select(F.concat(F.lit("u"), F.col("id") % 50).alias("user_id"), F.col("id").alias("timestamp"), F.rand(2).alias("x"))
+    rows = busy.union(calm).select("*", F.col("x").alias("y"), F.col("x").alias("z"))
+    placed = placed_rows(rows, ["user_id", *oldest_first()], "at", 5_000)
+    sizes = [r["count"] for r in placed.groupBy("at_block").count().collect()]
+    assert sum(sizes) == 50_000 and max(sizes) <= 5_000
+    seq = number_rows(rows, ["user_id"], oldest_first(), block_rows=5_000).where("user_id = 'hot'")
+    assert seq.agg(F.min("seq"), F.max("seq"), F.countDistinct("seq")).first()[:] == (1, 45_000, 45_000)
+
+
 def _sessions_by_hand(rows, gap):
     by_key = {}
     for user, t, *_ in rows:
@@ -93,7 +106,7 @@ def test_session_ends_equal_sequential_scan(spark, gap, block_ms):
 
 def test_rolling_chunks_equal_one_chunk(spark):
     df = spark.createDataFrame([r for r in _rows(9, 300) if r[0] is not None], "user_id string, timestamp long, x double, y double, z double")
-    small = rolling_features(df, n=5, chunk=7, block_ms=211)
+    small = rolling_features(df, n=5, chunk=7, block_rows=40)
     whole = rolling_features(df, n=5, chunk=10_000)
     cols = ["user_id", "pos", "timestamp", "n", *FEATURE_NAMES]
 
@@ -106,7 +119,7 @@ def test_rolling_chunks_equal_one_chunk(spark):
 def test_rolling_matches_brute_force(spark):
     rows = [r for r in _rows(11, 120) if r[0] is not None]
     df = spark.createDataFrame(rows, "user_id string, timestamp long, x double, y double, z double")
-    got = {(r["user_id"], r["pos"]): r for r in rolling_features(df, n=4, chunk=6, block_ms=301).collect()}
+    got = {(r["user_id"], r["pos"]): r for r in rolling_features(df, n=4, chunk=6, block_rows=25).collect()}
     for user in {r[0] for r in rows}:
         mine = sorted((r for r in rows if r[0] == user), key=lambda r: r[1:])
         for p in range(1, len(mine) + 1):

@@ -16,14 +16,14 @@ from motionlens.sources.tables import read_table
 from test_serving import _features, _valid_samples, _vote, forest
 
 
-@pytest.mark.parametrize("chunk,block_ms", [(7, 50), (20_000, 3_600_000)])
-def test_windows_as_of_any_moment(spark, chunk, block_ms):
+@pytest.mark.parametrize("chunk,block_rows", [(7, 50), (20_000, 10_000_000)])
+def test_windows_as_of_any_moment(spark, chunk, block_rows):
     rnd = random.Random(4)
     times = {"hot": 900, "few": 5, "late": 40}
     rows = [(u, rnd.randrange(0, 400), rnd.randrange(-3, 4) / 2, rnd.randrange(0, 20) / 2, 0.5) for u, size in times.items() for _ in range(size)]
     moments = [(u, t) for u in ("hot", "few", "late", "none") for t in [-5, *rnd.sample(range(420), 60), 10_000, 10_001, 10**12]]
     samples = spark.createDataFrame(rows, SAMPLE_SCHEMA).repartition(3)
-    got = features_as_of(spark.createDataFrame(moments + moments[:9], "user_id string, timestamp long"), samples, 6, chunk, block_ms).collect()
+    got = features_as_of(spark.createDataFrame(moments + moments[:9], "user_id string, timestamp long"), samples, 6, chunk, block_rows).collect()
     assert len(got) == len(set(moments))
     for r in got:
         window = sorted((s[1:] for s in rows if s[0] == r["user_id"] and s[1] <= r["timestamp"]), reverse=True)[:6]
