@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
@@ -187,6 +188,34 @@ def correct_by_setting(rows: DataFrame, settings: Sequence[dict] = FOREST_SETTIN
     return [sum(counts[k : k + len(held)]) for k in range(0, len(counts), len(held))]
 
 
+def scored_unseen(rows: DataFrame, folds: int = FOLDS) -> DataFrame | None:
+    """Labelled interval rows, each classified by a forest that saw no row of
+    its user: every fold of users by a forest fitted on the other folds.  None
+    if fewer than two folds hold rows.  Pass a stored table: each fit reads it."""
+    held = sorted(r[0] for r in rows.select(user_fold(folds=folds)).distinct().collect())
+    if len(held) < 2:
+        return None
+    own = lambda fold: user_fold(folds=folds) == fold
+    return reduce(DataFrame.union, [classify(fit_forest(rows.where(~own(fold))), rows.where(own(fold))) for fold in held])
+
+
+def recording_verdicts(rows: DataFrame, scored: DataFrame | None) -> DataFrame:
+    """One row per recording (user_id, activity, stop) of labelled interval
+    ``rows``: how many it has, how many ``scored`` gives the declared activity,
+    the activity it gives most of them, and whether that contradicts the
+    declared one.  On a tie the declared activity wins, then the lowest class.
+    Without scores nothing is suspect."""
+    recording, n_rows = ["user_id", "activity", "stop"], F.count(F.lit(1)).alias("n_rows")
+    if scored is None:
+        unknown = [F.lit(None).cast("long").alias("n_agree"), F.lit(None).cast("string").alias("predicted"), F.lit(False).alias("suspect")]
+        return rows.groupBy(*recording).agg(n_rows).select("*", *unknown)
+    votes = F.array(*[F.count(F.when(F.col("prediction_index") == c, 1)) for c in range(len(ACTIVITY_NAMES))])
+    counted = scored.groupBy(*recording).agg(n_rows, F.count(F.when(F.col("prediction") == F.col("activity"), 1)).alias("n_agree"), votes.alias("votes"))
+    most = F.array_max("votes")
+    predicted = F.when(F.col("n_agree") == most, F.col("activity")).otherwise(activity_name((F.array_position("votes", most) - 1).cast("int")))
+    return counted.select(*recording, "n_rows", "n_agree", predicted.alias("predicted"), (predicted != F.col("activity")).alias("suspect"))
+
+
 def holdout_summary(scored: DataFrame) -> DataFrame:
     """One row: training and test row counts, correct test rows and their
     share (NULL without test rows)."""

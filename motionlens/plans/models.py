@@ -17,7 +17,9 @@ from motionlens.operators import rolling
 from motionlens.operators import training as tr
 from motionlens.operators.intervals import INTERVAL_MS, interval_windows
 from motionlens.operators.selection import LATEST_N, latest_samples
+from motionlens.schema import ACTIVITY_NAMES
 from motionlens.session import run_folder
+from motionlens.sources import csv_lines as csv
 from motionlens.sources.results import append_predictions, read_results
 from motionlens.sources.samples import FAIL, checked_samples
 from motionlens.sources.tables import read_table, stored, write_table
@@ -218,6 +220,49 @@ def train_by_interval_length(spark: SparkSession, root: str, lengths: tuple[int,
     return reduce(DataFrame.union, rows)
 
 
+def audit_labels(rows: DataFrame, run: str) -> DataFrame:
+    """Checks the declared activity of every recording of labelled interval
+    ``rows`` with forests that never saw its user.  Writes the verdicts to
+    ``<run>/recordings``, which are returned, and the rows of all recordings
+    that are not suspect to ``<run>/training_set``."""
+    verdicts = stored(tr.recording_verdicts(rows, tr.scored_unseen(rows)), f"{run}/recordings")
+    write_table(rows.join(verdicts.where("suspect"), ["user_id", "activity", "stop"], "left_anti"), f"{run}/training_set")
+    return verdicts
+
+
+def audit_recording_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Finds recordings whose declared activity other users' motion contradicts
+    and writes the training set without them."""
+    return audit_labels(_stored_training_rows(spark, root), run_folder(spark, "audit_recording_labels"))
+
+
+def transfer_report(known: DataFrame, collected: DataFrame, model_path: str) -> DataFrame:
+    """Fits a forest on the labelled interval rows ``known``, stores it at
+    ``model_path`` and scores ``collected`` with it.  One row per activity:
+    its intervals on both sides, those of ``collected`` that are recognised and
+    their share.  Without known rows there is no forest, and both are NULL."""
+    trained = not known.isEmpty()
+    right = F.lit(None).cast("long")
+    if trained:
+        tr.save_model(tr.fit_forest(known), model_path)
+        collected = tr.classify(tr.load_forest(model_path), collected)
+        right = F.count(F.when(F.col("prediction") == F.col("activity"), 1))
+    names = known.sparkSession.createDataFrame([(name,) for name in ACTIVITY_NAMES], "activity string")
+    before = known.groupBy("activity").agg(F.count(F.lit(1)).alias("n_csv"))
+    since = collected.groupBy("activity").agg(F.count(F.lit(1)).alias("n_collected"), right.alias("n_correct"))
+    report = names.join(before, "activity", "left").join(since, "activity", "left").fillna(0, ["n_csv", "n_collected", *["n_correct"] * trained])
+    return report.select("*", F.when(F.col("n_collected") > 0, F.col("n_correct") / F.col("n_collected")).alias("accuracy"))
+
+
+def csv_model_transfer(spark: SparkSession, root: str) -> DataFrame:
+    """Tells whether a forest trained on the older CSV exports still recognises
+    the samples collected since."""
+    run = run_folder(spark, "csv_model_transfer")
+    exported = csv.parsed_samples(csv.classify_lines(read_table(spark, root, "csv_lines")))
+    known = stored(tr.labelled_intervals(exported), f"{run}/csv_rows")
+    return transfer_report(known, _stored_training_rows(spark, root), f"{run}/forest")
+
+
 def backfill_intervals(samples: DataFrame, model, length: int = INTERVAL_MS) -> DataFrame:
     """Every interval window of every user classified by the model."""
     windows = interval_windows(samples, 0, length)

@@ -11,6 +11,7 @@ from motionlens.operators import quality, selection
 from motionlens.operators.intervals import INTERVAL_MS, assign_intervals as _assign
 from motionlens.schema import SAMPLE_SCHEMA
 from motionlens.session import run_folder
+from motionlens.sources.sample_table import create_sample_table, read_sample_table
 from motionlens.sources.samples import DROP, FAIL, checked_samples, invalid_samples as _invalid
 from motionlens.sources.tables import read_path, read_table, table_path, write_table
 
@@ -124,3 +125,10 @@ def approx_distinct_users(spark: SparkSession, root: str) -> DataFrame:
 def late_sample_report(spark: SparkSession, root: str, late_ms: int = quality.LATE_MS) -> DataFrame:
     """Per user: samples that arrived behind newer ones, and by how much."""
     return quality.late_sample_report(_samples(spark, root), late_ms)
+
+
+def build_sample_table(spark: SparkSession, root: str) -> DataFrame:
+    """The sample table keyed by account and time, built from all arrivals."""
+    path = f"{run_folder(spark, 'build_sample_table')}/samples"
+    create_sample_table(_samples(spark, root), path)
+    return read_sample_table(spark, path)
