@@ -79,4 +79,4 @@ def mixed_documents(docs: DataFrame, seed: int = SEED, **settings) -> DataFrame:
     rates = targets.select(F.col("source").alias(of_source), rate(F.col("target"), F.col("source_size")).alias(times))
     joined = docs.join(rates, F.col("source").eqNullSafe(F.col(of_source)))
     taken = copies(F.col(times), uniform(record_key(), F.lit(seed))).cast("int")
-    return joined.withColumn(copy, F.explode(F.array_repeat(F.lit(True), taken))).select(*docs.columns)
+    return joined.withColumn(copy, F.explode(F.array_repeat(F.lit(True), taken))).drop(of_source, times, copy)

@@ -166,7 +166,8 @@ def judged_documents(docs: DataFrame, least: float = 0.5) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, least: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that are kept, with all their columns."""
+    """The rows of ``docs`` that are kept, with all their columns.  NULL and
+    empty texts go; repeated rows are judged alike."""
     voting = fit(kept_once(with_counts(docs.select("text")), "text_counts"))
     (counts,) = unused(docs, "counts")
 
@@ -176,4 +177,4 @@ def good_documents(docs: DataFrame, least: float = 0.5) -> DataFrame:
 
     rows = docs.withColumn(counts, counted("text"))
     count = lambda name: F.col(counts)[name]
-    return rows.where(~base_failed(count) & (posterior(voting, count) >= least)).select(*docs.columns)
+    return rows.where(~base_failed(count) & (posterior(voting, count) >= least)).drop(counts)

@@ -200,8 +200,8 @@ def near_duplicates(docs: DataFrame, length: int = SHINGLE, distance: int = DIST
 
 def first_of_each_group(docs: DataFrame, length: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """The documents that stay when one of each group of near duplicates does:
-    the one with the smallest id.  Of rows that repeat an id one stays.  All
-    columns of ``docs`` are kept."""
+    the one with the smallest id.  Of rows that repeat an id one stays, chosen by
+    the hash of its text.  All columns of ``docs`` are kept."""
     no_id, row_id, nth = unused(docs, "no_id", "row_id", "nth")
     heads = near_duplicates(docs, length, distance).select(
         F.col("component_id").isNull().alias(no_id), F.coalesce("component_id", "component_key").alias(row_id)
@@ -209,5 +209,5 @@ def first_of_each_group(docs: DataFrame, length: int = SHINGLE, distance: int =
     heads = kept_once(heads.distinct(), "group_heads")
     marked = docs.withColumns({no_id: F.col("doc_id").isNull(), row_id: F.coalesce(F.col("doc_id"), record_key())})
     stay = marked.join(heads, [no_id, row_id], "left_semi")
-    stay = stay.withColumn(nth, F.row_number().over(Window.partitionBy(no_id, row_id).orderBy(row_id)))
-    return stay.where(F.col(nth) == 1).select(*docs.columns)
+    stay = stay.withColumn(nth, F.row_number().over(Window.partitionBy(no_id, row_id).orderBy(F.xxhash64("text"))))
+    return stay.where(F.col(nth) == 1).drop(no_id, row_id, nth)

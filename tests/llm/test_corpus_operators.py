@@ -42,7 +42,7 @@ def empty(spark):
 
 
 def clashing(df):
-    for name in ("no_id", "row_id", "nth", "times", "of_source", "copy", "counts", "found"):
+    for name in ("no_id", "row_id", "nth", "times", "of_source", "copy", "counts", "found", "with.dot"):
         df = df.withColumn(name, F.lit(name))
     return df
 
