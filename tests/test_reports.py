@@ -118,3 +118,17 @@ def test_per_user_holdout_rows_and_single_user(spark, data_dir, scratch):
     [row] = models.per_user_holdout_accuracy(spark, scratch).collect()
     assert (row["user_id"], row["n_rows"], row["n_correct"]) == (alone, per_user[alone], None)
     assert row["accuracy"] is None or math.isnan(row["accuracy"])
+
+
+def test_leaving_users_out_of_few_rows_takes_few_tasks(spark, data_dir):
+    tracker, before = spark.sparkContext.statusTracker(), spark.conf.get("spark.sql.shuffle.partitions")
+    earlier = set(tracker.getJobIdsForGroup())
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        got = models.per_user_holdout_accuracy(spark, str(data_dir / "sf0.01")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    jobs = [tracker.getJobInfo(job) for job in set(tracker.getJobIdsForGroup()) - earlier]
+    last = [tracker.getStageInfo(max(job.stageIds)) for job in jobs if job]
+    assert len(got) > 1 and len(last) > len(got)
+    assert sum(stage.numTasks >= 64 for stage in last if stage) <= len(got)
