@@ -39,7 +39,7 @@ MARGIN = 0.2
 FIRST_BANDS = 2
 # Most shingles that one block of a bucket holds; each is 8 bytes.
 BLOCK = 1 << 20
-# Parts in which texts are fetched again, so that only one part at a time lies in shuffle files.
+# Parts in which buckets are formed and texts fetched again, so that only one part at a time lies in shuffle files.
 PARTS = 4
 _RUN = ["band", "bucket", "low", "high"]
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -237,6 +237,18 @@ def _second_round(members: DataFrame, sets: DataFrame, groups: DataFrame, percen
     return _bucket_links(kept_once(close, "close_members").join(sets, "digest"), percent, True)
 
 
+def _shared_buckets(classes: DataFrame) -> DataFrame:
+    """``(band, bucket, weight, digest, n_shingles)`` of every class in every
+    bucket that it shares with others."""
+    size, found = 4 * BAND, []
+    bands = [F.struct(F.lit(k).alias("band"), F.xxhash64(F.substring("minima", 1 + k * size, size)).alias("bucket")) for k in range(MINIMA // BAND)]
+    for part in range(PARTS):
+        placed = classes.select("digest", "n_shingles", F.explode(F.array(*bands[part::PARTS])).alias("at")).select("at.*", "digest", "n_shingles")
+        shared = placed.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("weight")).where("size > 1")
+        found.append(kept_once(placed.join(shared.drop("size"), ["band", "bucket"]), "buckets"))
+    return reduce(DataFrame.union, found)
+
+
 def _compared_sets(docs: DataFrame, sets: DataFrame, members: DataFrame, length: int) -> DataFrame:
     """``(digest, minima, shingles)`` of every class that shares a bucket, from
     one document of each."""
@@ -254,12 +266,8 @@ def _compared_sets(docs: DataFrame, sets: DataFrame, members: DataFrame, length:
 def near_groups(docs: DataFrame, sets: DataFrame, length: int = SHINGLE, percent: int = SIMILARITY, block: int = BLOCK) -> DataFrame:
     """``(node, component)``: the digests among the documents' ``shingle_sets``
     that are linked with others, and the least digest that each reaches."""
-    classes = sets.where("n_shingles > 0").select("digest", "minima", "n_shingles").dropDuplicates(["digest"])
-    size = 4 * BAND
-    bands = [F.struct(F.lit(k).alias("band"), F.xxhash64(F.substring("minima", 1 + k * size, size)).alias("bucket")) for k in range(MINIMA // BAND)]
-    placed = classes.select("digest", "n_shingles", F.explode(F.array(*bands)).alias("at")).select("at.*", "digest", "n_shingles")
-    shared = placed.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("weight")).where("size > 1")
-    members = kept_once(placed.join(shared.drop("size"), ["band", "bucket"]), "buckets")
+    classes = kept_once(sets.where("n_shingles > 0").select("digest", "minima", "n_shingles").dropDuplicates(["digest"]), "set_classes")
+    members = _shared_buckets(classes)
     held = _compared_sets(docs, sets, members, length)
     first = kept_once(connected_components(_first_round(members, held, percent, block)), "first_groups")
     second = _second_round(members, held, first, percent, block)
