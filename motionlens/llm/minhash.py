@@ -22,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motionlens.llm.components import connected_components
@@ -41,6 +41,8 @@ FIRST_BANDS = 2
 BLOCK = 1 << 20
 # Parts in which buckets are formed and texts fetched again, so that only one part at a time lies in shuffle files.
 PARTS = 4
+# Bits of the map that tells texts to be fetched again from most others, a power of two; at most 4 MB.
+MAP_BITS = 1 << 25
 _RUN = ["band", "bucket", "low", "high"]
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _TIMES, _PLUS = np.random.default_rng(7).integers(0, 1 << 64, (2, MINIMA), np.uint64) | np.uint64(1)
@@ -249,13 +251,31 @@ def _shared_buckets(classes: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, found)
 
 
+def _slot(key: str) -> Column:
+    """A key's place in the map of keys."""
+    return F.pmod(F.col(key), F.lit(MAP_BITS))
+
+
+def likely_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose key has its bit set in a map of all ``keys``, which is
+    small enough to be sent to every executor.  None of the keys is missed; a
+    few others share a bit with one."""
+    number, bits = unused(rows, "map_number", "map_bits")
+    maps = keys.groupBy(F.bitmap_bucket_number(_slot(key)).alias(number)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(_slot(key))).alias(bits))
+    at = F.bitmap_bit_position(_slot(key))
+    byte = F.conv(F.hex(F.substring(F.col(bits), (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, (at % 8).cast("int")) == 1
+    return rows.join(F.broadcast(maps), (F.bitmap_bucket_number(_slot(key)) == F.col(number)) & is_set, "left_semi")
+
+
 def _compared_sets(docs: DataFrame, sets: DataFrame, members: DataFrame, length: int) -> DataFrame:
     """``(digest, minima, shingles)`` of every class that shares a bucket, from
-    one document of each."""
+    one document of each.  Other texts are left out where they are read, before
+    any text is shuffled."""
     (key,) = unused(docs, "key")
     wanted = sets.join(members.select("digest").distinct(), "digest", "left_semi").groupBy("digest").agg(F.min("key").alias(key))
     wanted = kept_once(wanted.select(key).distinct(), "compared_documents")
-    again, found = docs.withColumn(key, record_key()), []
+    again, found = likely_among(docs.select("doc_id", "text").withColumn(key, record_key()), wanted, key), []
     for part in range(PARTS):
         chosen = F.pmod(F.col(key), F.lit(PARTS)) == part
         sets = shingle_sets(again.where(chosen).join(wanted.where(chosen), key, "left_semi"), length, whole=True)

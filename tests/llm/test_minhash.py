@@ -58,3 +58,17 @@ def test_rows_without_id_repeated_rows_and_no_rows(spark):
     got = sorted((tuple(r) for r in minhash.near_duplicates(docs).collect()), key=str)
     assert got == sorted([(None, 6, 3, False), (3, 6, 3, True), (3, 6, 3, True), (None, 1, None, True), (None, 1, None, True), (4, 0, 4, True)], key=str)
     assert minhash.near_duplicates(docs.where(F.lit(False))).count() == 0
+
+
+def test_other_texts_are_left_out_before_texts_are_shuffled(spark):
+    rows = spark.range(20_000).select("id", F.xxhash64("id").alias("key"), F.lit("a made up text").alias("text"))
+    keys = rows.where("id % 10 = 0").select("key")
+    found = minhash.likely_among(rows, keys, "key")
+    assert keys.join(found, "key", "left_anti").count() == 0 and found.count() < 2_100
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = found.join(keys, "key", "left_semi")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert 0 < plan.index("SortMergeJoin") < plan.index("Exchange hashpartitioning(key") < plan.index("BroadcastHashJoin")
