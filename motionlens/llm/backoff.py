@@ -5,7 +5,8 @@ Counting those rows gives the n-gram table, from which the tables of all
 shorter n-grams follow; each n-gram's backed-off score is worked out once and
 joined back to the rows, which are then summed per document.  That last join
 takes the n-grams in several parts by their hash, so that the rows of one part
-at a time lie on the executors' disks.
+at a time lie on the executors' disks.  N-grams that one document alone holds,
+most of them, need no such join: their counts name the document.
 
 What only one document holds tells nothing about that document: there it is
 scored as an n-gram never seen, by the shorter one, and a word that no other
@@ -144,22 +145,32 @@ def gram_tables(counts: DataFrame, order: int, backoff: float = BACKOFF) -> Gram
     before, after = ends(counts, order)
     contexts = kept_once(counts.groupBy(before.alias("before")).agg(F.sum("n").alias("n_before")), "context_counts")
     fewer = kept_once(_counts_of(counts, after), "shorter_counts")
-    shorter = word_scores(fewer) if order == 2 else gram_scores(gram_tables(fewer, order - 1, backoff), order - 1, F.lit(True), backoff)
+    shorter = word_scores(fewer) if order == 2 else gram_scores(gram_tables(fewer, order - 1, backoff), order - 1, backoff)
     return GramTables(counts, contexts, shorter.toDF("after", "shorter"))
 
 
-def gram_scores(tables: GramTables, order: int, chosen: Column, backoff: float = BACKOFF) -> DataFrame:
-    """``(gram, score)`` of the ``chosen`` n-grams: the natural log of the
-    backed-off score.  An n-gram that several documents hold scores its share
-    among those with the same words before the last; others score ``backoff``
-    times what the n-gram without the first word does."""
-    grams, (before, after) = tables.grams.where(chosen), ends(tables.grams, order)
-    several = F.col("holder").isNull()
-    shared = grams.where(several).join(tables.contexts, before == F.col("before"))
-    alone = grams.where(~several).select("gram").join(tables.shorter, after == F.col("after"))
-    return shared.select("gram", F.log(F.col("n") / F.col("n_before")).alias("score")).union(
-        alone.select("gram", F.col("shorter") + float(np.log(backoff)))
-    )
+def shared_scores(tables: GramTables, order: int, chosen: Column) -> DataFrame:
+    """``(gram, score)`` of the ``chosen`` n-grams that several documents hold:
+    the natural log of their share among those with the same words before the
+    last."""
+    before, _ = ends(tables.grams, order)
+    shared = tables.grams.where(chosen & F.col("holder").isNull()).join(tables.contexts, before == F.col("before"))
+    return shared.select("gram", F.log(F.col("n") / F.col("n_before")).alias("score"))
+
+
+def lone_scores(tables: GramTables, order: int, backoff: float = BACKOFF) -> DataFrame:
+    """``(gram, n, holder, score)`` of the n-grams that one document alone
+    holds: the natural log of ``backoff`` times what the n-gram without the
+    first word scores."""
+    _, after = ends(tables.grams, order)
+    alone = tables.grams.where(F.col("holder").isNotNull()).join(tables.shorter, after == F.col("after"))
+    return alone.select("gram", "n", "holder", (F.col("shorter") + float(np.log(backoff))).alias("score"))
+
+
+def gram_scores(tables: GramTables, order: int, backoff: float = BACKOFF) -> DataFrame:
+    """``(gram, score)`` of all n-grams: the natural log of the backed-off
+    score."""
+    return shared_scores(tables, order, F.lit(True)).union(lone_scores(tables, order, backoff).select("gram", "score"))
 
 
 def scored_documents(docs: DataFrame, order: int = ORDER, parts: int = PARTS, backoff: float = BACKOFF) -> DataFrame:
@@ -172,8 +183,13 @@ def scored_documents(docs: DataFrame, order: int = ORDER, parts: int = PARTS, ba
     known, sums = F.count_if(has_gram(order)), []
     for part in range(parts):
         chosen = in_part(order, part, parts)
-        scores = gram_scores(tables, order, chosen, backoff) if tables else word_scores(counts).where(chosen)
+        # The n-grams that several documents hold are few beside the rows, which a hash join need not sort.
+        scores = shared_scores(tables, order, chosen).hint("shuffle_hash") if tables else word_scores(counts).where(chosen)
         rows = document_grams(docs, order, part, parts).join(scores, "gram", "left")
         sums.append(kept_once(rows.groupBy("doc_id").agg(known.alias("n_words"), F.sum("score").alias("total")), "gram_sums"))
     whole = reduce(DataFrame.union, sums).groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("total"))
+    if tables:
+        alone = lone_scores(tables, order, backoff).groupBy("holder").agg(F.sum(F.col("n") * F.col("score")).alias("alone"))
+        whole = whole.join(kept_once(alone, "lone_gram_sums"), F.xxhash64("doc_id") == F.col("holder"), "left")
+        whole = whole.withColumn("total", F.coalesce("total", F.lit(0.0)) + F.coalesce("alone", F.lit(0.0)))
     return whole.select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("total") / F.col("n_words")).alias("score"))

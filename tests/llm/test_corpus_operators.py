@@ -289,6 +289,14 @@ def test_backoff_equals_a_plain_model(spark, docs, order):
         assert n == words[i] and value == (pytest.approx(sums[i] / n) if n else None)
 
 
+def test_only_shared_word_pairs_are_joined_back_to_texts(spark):
+    frame = spark.createDataFrame([(1, "a b c c c c"), (2, "a b d")], "doc_id long, text string")
+    tables = backoff.gram_tables(backoff.gram_counts(backoff.document_grams(frame)), 2)
+    assert backoff.shared_scores(tables, 2, F.lit(True)).count() == 2  # the start with a, and a with b
+    held = frame.join(backoff.lone_scores(tables, 2), F.xxhash64("doc_id") == F.col("holder"))
+    assert sorted((r["doc_id"], r["n"]) for r in held.collect()) == [(1, 1), (1, 3), (2, 1)]
+
+
 def test_random_letters_read_less_fluent_than_prose(spark):
     rnd = random.Random(8)
     noise = [(100 + i, " ".join("".join(rnd.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(200))) for i in range(5)]
