@@ -3,10 +3,15 @@
 Every word of a document becomes one row holding the n-gram that ends there.
 Counting those rows gives the n-gram table, from which the tables of all
 shorter n-grams follow; each n-gram's backed-off score is worked out once and
-joined back to the rows, which are then summed per document.  That last join
-takes the n-grams in several parts by their hash, so that the rows of one part
-at a time lie on the executors' disks.  N-grams that one document alone holds,
-most of them, need no such join: their counts name the document.
+joined back to the rows, which are then summed per document.  N-grams that one
+document alone holds, most of them, need no such join: their counts name the
+document.
+
+A few n-grams make up much of any text.  Those that are a millionth of all words
+or more, so never more than a million, go to every executor, and rows that
+hold them are scored where they are read.  Only the other rows are shuffled to
+their scores, in several parts by the n-grams' hash, so that the rows of one
+part at a time lie on the executors' disks.
 
 What only one document holds tells nothing about that document: there it is
 scored as an n-gram never seen, by the shorter one, and a word that no other
@@ -38,8 +43,10 @@ ORDER = 2
 BACKOFF = 0.4
 # Occurrences that a word counts for in the only document that holds it.
 UNSEEN = 0.5
-# Parts of the n-grams that are joined one after another; each reads the texts again.
-PARTS = 3
+# An n-gram is frequent if it is one in so many or more, so there are never more frequent ones than that.
+FREQUENT = 1_000_000
+# Parts of the other n-grams, joined one after another; each reads the texts again.
+PARTS = 2
 _BITS = 32
 _START, _FIRST = 0, 1
 _NO_GRAM, _NO_WIDE_GRAM = -1, b""
@@ -109,16 +116,22 @@ def gram_counts(grams: DataFrame) -> DataFrame:
 
 
 def _counts_of(counts: DataFrame, gram: Column) -> DataFrame:
-    one = (F.min("holder") == F.max("holder")) & (F.count("holder") == F.count(F.lit(1)))
-    return counts.groupBy(gram.alias("gram")).agg(F.sum("n").alias("n"), F.when(one, F.min("holder")).alias("holder"))
+    # Where several documents hold an n-gram, its NULL counts as both the least and the largest holder.
+    least, most = F.min(F.coalesce("holder", F.lit(-(1 << 63)))), F.max(F.coalesce("holder", F.lit((1 << 63) - 1)))
+    return counts.groupBy(gram.alias("gram")).agg(F.sum("n").alias("n"), F.when(least == most, least).alias("holder"))
+
+
+def frequent_from(counts: DataFrame) -> float:
+    """How often an n-gram occurs at least that counts as frequent."""
+    return (counts.agg(F.sum("n")).first()[0] or 0) / FREQUENT
 
 
 def word_scores(counts: DataFrame) -> DataFrame:
-    """``(gram, score)`` of single words: the natural log of each word's share,
+    """``(gram, n, score)`` of single words: the natural log of each word's share,
     of ``UNSEEN`` occurrences for one that a single document holds."""
     total = counts.agg(F.sum("n").alias("total"))
     seen = F.when(F.col("holder").isNull(), F.col("n")).otherwise(F.lit(UNSEEN))
-    return counts.crossJoin(F.broadcast(total)).select("gram", F.log(seen / F.col("total")).alias("score"))  # one row
+    return counts.crossJoin(F.broadcast(total)).select("gram", "n", F.log(seen / F.col("total")).alias("score"))  # one row
 
 
 def ends(counts: DataFrame, order: int) -> tuple[Column, Column]:
@@ -131,12 +144,13 @@ def ends(counts: DataFrame, order: int) -> tuple[Column, Column]:
 
 class GramTables(NamedTuple):
     """Counts of n-grams, of what stands before their last words ``(before,
-    n_before)``, and the scores ``(after, shorter)`` of the n-grams without the
-    first word."""
+    n_before)``, the scores ``(after, n_after, shorter)`` of the n-grams without
+    the first word, and the occurrences from which an n-gram is frequent."""
 
     grams: DataFrame
     contexts: DataFrame
     shorter: DataFrame
+    frequent: float
 
 
 def gram_tables(counts: DataFrame, order: int, backoff: float = BACKOFF) -> GramTables:
@@ -145,32 +159,57 @@ def gram_tables(counts: DataFrame, order: int, backoff: float = BACKOFF) -> Gram
     before, after = ends(counts, order)
     contexts = kept_once(counts.groupBy(before.alias("before")).agg(F.sum("n").alias("n_before")), "context_counts")
     fewer = kept_once(_counts_of(counts, after), "shorter_counts")
-    shorter = word_scores(fewer) if order == 2 else gram_scores(gram_tables(fewer, order - 1, backoff), order - 1, backoff)
-    return GramTables(counts, contexts, shorter.toDF("after", "shorter"))
+    if order == 2:
+        shorter = word_scores(fewer)
+    else:
+        shorter = kept_once(gram_scores(gram_tables(fewer, order - 1, backoff), order - 1, backoff), "shorter_scores")
+    return GramTables(counts, contexts, shorter.toDF("after", "n_after", "shorter"), frequent_from(fewer))
 
 
 def shared_scores(tables: GramTables, order: int, chosen: Column) -> DataFrame:
-    """``(gram, score)`` of the ``chosen`` n-grams that several documents hold:
+    """``(gram, n, score)`` of the ``chosen`` n-grams that several documents hold:
     the natural log of their share among those with the same words before the
     last."""
     before, _ = ends(tables.grams, order)
     shared = tables.grams.where(chosen & F.col("holder").isNull()).join(tables.contexts, before == F.col("before"))
-    return shared.select("gram", F.log(F.col("n") / F.col("n_before")).alias("score"))
+    return shared.select("gram", "n", F.log(F.col("n") / F.col("n_before")).alias("score"))
 
 
 def lone_scores(tables: GramTables, order: int, backoff: float = BACKOFF) -> DataFrame:
     """``(gram, n, holder, score)`` of the n-grams that one document alone
     holds: the natural log of ``backoff`` times what the n-gram without the
-    first word scores."""
+    first word scores.  Only those whose shorter n-gram is not frequent are
+    shuffled to its score."""
     _, after = ends(tables.grams, order)
-    alone = tables.grams.where(F.col("holder").isNotNull()).join(tables.shorter, after == F.col("after"))
+    alone = tables.grams.where(F.col("holder").isNotNull()).withColumn("after", after)
+    is_frequent = F.col("n_after") >= tables.frequent
+    frequent = F.broadcast(tables.shorter.where(is_frequent))  # FREQUENT rows at most
+    others = alone.join(frequent, "after", "left_anti").join(tables.shorter.where(~is_frequent), "after")
+    alone = alone.join(frequent, "after").union(others)
     return alone.select("gram", "n", "holder", (F.col("shorter") + float(np.log(backoff))).alias("score"))
 
 
 def gram_scores(tables: GramTables, order: int, backoff: float = BACKOFF) -> DataFrame:
-    """``(gram, score)`` of all n-grams: the natural log of the backed-off
+    """``(gram, n, score)`` of all n-grams: the natural log of the backed-off
     score."""
-    return shared_scores(tables, order, F.lit(True)).union(lone_scores(tables, order, backoff).select("gram", "score"))
+    return shared_scores(tables, order, F.lit(True)).union(lone_scores(tables, order, backoff).select("gram", "n", "score"))
+
+
+def score_sums(docs: DataFrame, scores: DataFrame, order: int, frequent: float, parts: int = PARTS) -> list[DataFrame]:
+    """Tables ``(doc_id, n_words, total)`` that add up to each document's words
+    and the sum of their ``scores`` (gram, n, score).  The first has every
+    document, its words and its frequent n-grams, the others one part each of
+    the remaining n-grams."""
+    is_frequent = F.col("n") >= frequent
+    head = F.broadcast(scores.where(is_frequent).select("gram", "score"))  # FREQUENT rows at most
+    rows, total = document_grams(docs, order).join(head, "gram", "left"), F.sum("score").alias("total")
+    sums = [rows.groupBy("doc_id").agg(F.count_if(has_gram(order)).alias("n_words"), total)]
+    for part in range(parts):
+        # The scores are few beside the rows, which a hash join need not sort.
+        rare = scores.where(~is_frequent & in_part(order, part, parts)).select("gram", "score").hint("shuffle_hash")
+        rows = document_grams(docs, order, part, parts).join(head, "gram", "left_anti").join(rare, "gram")
+        sums.append(rows.groupBy("doc_id").agg(F.lit(0).cast("long").alias("n_words"), total))
+    return sums
 
 
 def scored_documents(docs: DataFrame, order: int = ORDER, parts: int = PARTS, backoff: float = BACKOFF) -> DataFrame:
@@ -180,13 +219,9 @@ def scored_documents(docs: DataFrame, order: int = ORDER, parts: int = PARTS, ba
     grams = document_grams(docs, order).where(has_gram(order))
     counts = kept_once(gram_counts(grams), "gram_counts")
     tables = gram_tables(counts, order, backoff) if order > 1 else None
-    known, sums = F.count_if(has_gram(order)), []
-    for part in range(parts):
-        chosen = in_part(order, part, parts)
-        # The n-grams that several documents hold are few beside the rows, which a hash join need not sort.
-        scores = shared_scores(tables, order, chosen).hint("shuffle_hash") if tables else word_scores(counts).where(chosen)
-        rows = document_grams(docs, order, part, parts).join(scores, "gram", "left")
-        sums.append(kept_once(rows.groupBy("doc_id").agg(known.alias("n_words"), F.sum("score").alias("total")), "gram_sums"))
+    scores = kept_once(shared_scores(tables, order, F.lit(True)), "shared_scores") if tables else word_scores(counts)
+    frequent = tables.frequent if tables else frequent_from(counts)
+    sums = [kept_once(part, "gram_sums") for part in score_sums(docs, scores, order, frequent, parts)]
     whole = reduce(DataFrame.union, sums).groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("total"))
     if tables:
         alone = lone_scores(tables, order, backoff).groupBy("holder").agg(F.sum(F.col("n") * F.col("score")).alias("alone"))

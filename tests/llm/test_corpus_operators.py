@@ -258,8 +258,9 @@ def test_shards_move_only_to_the_new_one(spark):
     assert all(r["grown_shard"] in (r["shard"], 3) for r in rows) and abs(sum(r["grown_shard"] == 3 for r in rows) / 4003 - 0.2) < 0.04
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
-def test_backoff_equals_a_plain_model(spark, docs, order):
+@pytest.mark.parametrize("order,frequent", [(1, None), (2, None), (3, None), (1, 40), (2, 40), (3, 40), (2, 1)])  # all, some and none are frequent
+def test_backoff_equals_a_plain_model(spark, docs, monkeypatch, order, frequent):
+    monkeypatch.setattr(backoff, "FREQUENT", frequent or backoff.FREQUENT)
     texts = [(r["doc_id"], (r["text"] or "").encode().split()) for r in docs.collect()]
     padded = [(i, tuple(["<"] * (order - 1) + t), len(t)) for i, t in texts]
     grams = [(i, t[k : k + order]) for i, t, n in padded for k in range(n)]
@@ -297,6 +298,17 @@ def test_only_shared_word_pairs_are_joined_back_to_texts(spark):
     assert sorted((r["doc_id"], r["n"]) for r in held.collect()) == [(1, 1), (1, 3), (2, 1)]
 
 
+def test_rows_with_frequent_word_pairs_are_scored_where_they_are_read(spark):
+    # One made-up pair is so common that its rows would all go to one task.
+    frame = spark.createDataFrame([(i, "of the " * 50 + f"a{i} b{i % 5}") for i in range(30)], "doc_id long, text string")
+    scores = backoff.shared_scores(backoff.gram_tables(backoff.gram_counts(backoff.document_grams(frame)), 2), 2, F.lit(True))
+    frequent, *rest = backoff.score_sums(frame, scores, 2, 1000)
+    plan = frequent._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [gram" in plan and "hashpartitioning(gram" not in plan.split("BroadcastExchange")[0]
+    assert {r["n_words"] for r in frequent.collect()} == {102}
+    assert [r["total"] for part in rest for r in part.collect()] == [0.0] * 30  # each text's start with "of"
+
+
 def test_random_letters_read_less_fluent_than_prose(spark):
     rnd = random.Random(8)
     noise = [(100 + i, " ".join("".join(rnd.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(200))) for i in range(5)]
