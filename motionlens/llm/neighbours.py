nearest_vectors: rank candidates by one matrix product

Symptom: The vector search spends most of its Python time scoring and sorting candidates that never come near a place among the nearest.
Evidence: Every candidate of a block was copied, scored by itself and sorted, though only 20 a query go on. One block of 8,192 vectors and 1,024 queries took 1.3 s of CPU.
Fix: A matrix product ranks a block's candidates. Only those that can be among the nearest, rounding included, are scored one by one and sorted as before, so scores and order stay exactly the same.
Effect: at 0.6 GB of input CPU 196 -> 184 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 3629 -> 2160 s, shuffle 2.47 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 2.58 GB, longest task 80 -> 32 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 0.6 GB of input CPU 172 -> 203 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -120,6 +120,18 @@ class ByteIndex:
         return np.unpackbits(found, axis=1, count=n).view(bool)
 
 
+def best_of(near: np.ndarray, queries: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
+    """Which of the vectors ``near`` each query can be among its ``k`` nearest.
+    One matrix product ranks them; those that its rounding could have put too
+    low stay, so that exact scores and ids decide between them."""
+    if len(vectors) <= k:
+        return near
+    scores = np.where(near, queries @ vectors.T, -np.inf)
+    least = np.partition(scores, -k, axis=1)[:, -k]
+    rounding = 1e-10 * np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max()
+    return near & (scores >= (least - rounding)[:, None])
+
+
 def _search(batches: Iterator[pa.RecordBatch], radius: int, k: int) -> Iterator[pa.RecordBatch]:
     """The ``k`` nearest of each block of vectors for each block of queries."""
     last, index = None, None
@@ -136,7 +148,8 @@ def _search(batches: Iterator[pa.RecordBatch], radius: int, k: int) -> Iterator[
                 part = slice(low, low + 64)
                 near = index.probe(q_codes[part], len(ids))
                 differ = sum(np.bitwise_count(q_codes[part, i, None] ^ codes[:, i]).astype(np.int16) for i in range(codes.shape[1]))
-                q, x = np.nonzero(near & (differ <= radius) & (q_ids[part, None] != ids))
+                near = best_of(near & (differ <= radius) & (q_ids[part, None] != ids), queries[part], vectors, k)
+                q, x = np.nonzero(near)
                 score = np.einsum("ij,ij->i", queries[part][q], vectors[x])
                 order = np.lexsort((ids[x], -score, q))
                 starts = np.searchsorted(q, np.arange(len(q_ids[part]) + 1))

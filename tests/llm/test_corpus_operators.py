@@ -188,6 +188,19 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     assert hit >= 0.9 * 1500 and {r["query_id"] for r in found} == set(range(0, 3000, 20))
 
 
+def test_only_vectors_that_can_be_nearest_are_scored_one_by_one():
+    rnd = np.random.default_rng(9)
+    queries, vectors = rnd.normal(size=(30, 24)), rnd.normal(size=(500, 24))
+    vectors[100:110] = vectors[100]  # equal scores: ids decide between them later
+    near = rnd.random((30, 500)) < 0.3
+    near[0], near[1, 5:] = False, False
+    found, scores = neighbours.best_of(near, queries, vectors, 7), np.einsum("ij,kj->ik", queries, vectors)
+    for have, met, own in zip(found, near, scores):
+        least = np.sort(own[met])[-7:][:1]
+        assert np.array_equal(have, met & (own >= (least[0] - 1e-12 if met.sum() >= 7 else -np.inf)))
+    assert np.array_equal(neighbours.best_of(near[:, :7], queries, vectors[:7], 7), near[:, :7])
+
+
 def test_every_query_finds_as_many_neighbours_as_there_are(spark):
     rnd = np.random.default_rng(6)
     points = rnd.normal(size=(600, 32)) * 0.2 + 1
